@@ -63,6 +63,9 @@ def check_table_name(name: str) -> str:
 
 def write_parquet(df: DataFrame, path: str, *, partition_by: list[str] | None = None, dynamic: bool = False) -> None:
     """Replace the Parquet dataset at ``path`` (or, with ``dynamic``, only the partitions written)."""
+    if partition_by:
+        # One task per partition value: each written partition gets one file, not one per task.
+        df = df.repartition(*partition_by)
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -73,6 +76,11 @@ def write_parquet(df: DataFrame, path: str, *, partition_by: list[str] | None =
     writer.save(path)
 
 
+def write_parquet_append(df: DataFrame, path: str) -> None:
+    """Add rows to the Parquet dataset at ``path``."""
+    df.write.mode("append").format("parquet").save(path)
+
+
 def publish_table(
     spark: SparkSession,
     name: str,
@@ -91,7 +99,10 @@ def publish_table(
     if database:
         check_table_name(database)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    qualified = f"`{database}`.`{name}`" if database else f"`{name}`"
+    else:
+        database = spark.catalog.currentDatabase()
+    # Qualified, so that a session view of the same name never stands in for the table.
+    qualified = f"`{database}`.`{name}`"
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
     if partition_by:
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -100,8 +111,8 @@ def publish_table(
         spark.sql(f"CREATE TABLE {qualified} ({cols}) USING parquet PARTITIONED BY ({parts}) LOCATION '{escaped}'")
         spark.sql(f"MSCK REPAIR TABLE {qualified}")
     else:
-        spark.catalog.createTable(f"{database}.{name}" if database else name, path=path, source="parquet", schema=schema)
-    return f"{database}.{name}" if database else name
+        spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet", schema=schema)
+    return f"{database}.{name}"
 
 
 def publish_view(df: DataFrame, name: str) -> str:

@@ -280,3 +280,45 @@ def ingest_county_partitions(spark: SparkSession, sf_dir: str, second_batch_from
     lake.write_parquet(second, path, partition_by=["date"], dynamic=True)
     lake.publish_table(spark, f"{COUNTIES.name}_by_date", path, first.schema, partition_by=["date"])
     return spark.read.parquet(path).select(*data_cols)
+
+
+def canonical_county_upsert(spark: SparkSession, sf_dir: str, batches: int = 2) -> DataFrame:
+    """Merge landed county files into one canonical table keyed by place and date.
+
+    The key is (fips, date), or (state, date) for rows without a fips. Files are merged in
+    landing order in ``batches`` landing windows, and the last window is merged a second
+    time to show that a rerun leaves the table unchanged. Only the dates a window touches
+    are rewritten.
+    """
+    from tidelake.operators.merge import upsert_partitions
+
+    root = lake.workspace(spark, "canonical_county_upsert")
+    target = lake.zone_path(root, COUNTIES.product, lake.CANONICAL, f"{COUNTIES.name}_merged")
+    stored = stored_schema(spark, sf_dir, COUNTIES)
+    data_cols = [f.name for f in stored.data_fields]
+    lines = feeds.read_feed(spark, sf_dir, COUNTIES)
+    rows = valid_rows(tag(lines, stored, COUNTIES, keep=("file_name", "line_no", "landed_at"))).drop(MARKER)
+    rows = rows.where(F.col("date").isNotNull()).withColumn("_state_key", F.when(F.col("fips").isNull(), F.col("state")))
+    bounds = lines.agg(F.min("landed_at").alias("lo"), F.max("landed_at").alias("hi")).first()
+    if bounds["lo"] is None:
+        return rows.select("date", "state", "fips", *[c for c in data_cols if c not in ("date", "state", "fips")], "file_name", "line_no")
+    span = (bounds["hi"] - bounds["lo"]) / batches
+    edges = [bounds["lo"] + span * i for i in range(1, batches)]
+    windows = []
+    lower = None
+    for edge in edges + [None]:
+        cond = F.lit(True)
+        if lower is not None:
+            cond = cond & (F.col("landed_at") >= F.lit(lower))
+        if edge is not None:
+            cond = cond & (F.col("landed_at") < F.lit(edge))
+        windows.append(cond)
+        lower = edge
+    # Partitioned by month: a key's date fixes its month, and a month per file keeps files large.
+    rows = rows.withColumn("month", F.trunc("date", "month"))
+    keys = ["fips", "_state_key", "date", "month"]
+    for cond in windows + windows[-1:]:
+        upsert_partitions(spark, target, rows.where(cond), keys, "month")
+    table = spark.read.parquet(target)
+    rest = [c for c in data_cols if c not in ("date", "state", "fips")]
+    return table.select("date", "state", "fips", *rest, "file_name", "line_no")
