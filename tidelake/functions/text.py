@@ -47,17 +47,21 @@ def strip_final_cr(line: Column) -> Column:
 
 
 def split_csv(line: Column) -> Column:
-    """Array of the raw (untrimmed, still quoted) fields of a CSV line."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD_PATTERN), 1)
+    """Array of the raw (untrimmed, still quoted) fields of a CSV line.
+
+    Lines without a double quote take the plain comma split; only quoted lines pay for
+    the quote-aware pattern.
+    """
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD_PATTERN), 1)
+    return F.when(F.instr(line, '"') > 0, quoted).otherwise(F.split(line, ",", -1))
 
 
-def field_text(raw: Column, null_token: str | None = NULL_TOKEN) -> Column:
-    """Trim a raw CSV field and resolve quoting and nulls.
+def field_text(t: Column, null_token: str | None = NULL_TOKEN) -> Column:
+    """Resolve quoting and nulls of a trimmed CSV field.
 
     An unquoted empty field or the null token is null; a double-quoted field loses its
     quotes and has doubled quotes undone, so a quoted empty field is empty text.
     """
-    t = F.trim(raw)
     quoted = t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)
     inner = F.replace(F.substring(t, F.lit(2), F.length(t) - 2), F.lit('""'), F.lit('"'))
     is_null = (t == "") if null_token is None else ((t == "") | (t == null_token))
@@ -74,11 +78,22 @@ def parse_decimal_number(text: Column, spark_type: DataType) -> Column:
     return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast(spark_type))
 
 
+_US_DATE_PARTS = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+
+
+def _iso_date(y: Column, m: Column, d: Column) -> Column:
+    """Date of canonical yyyy-MM-dd parts; null for days that do not exist."""
+    return F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0")).try_cast("date")
+
+
 def parse_date(text: Column) -> Column:
     """yyyy-MM-dd or M/d/yyyy (one- or two-digit month and day); real days only."""
+    def us(i):
+        return F.regexp_extract(text, _US_DATE_PARTS, i)
+
     return (
-        F.when(text.rlike(_ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
-        .when(text.rlike(_US_DATE), F.try_to_date(text, "M/d/yyyy"))
+        F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+        .when(text.rlike(_US_DATE), _iso_date(us(3), us(1), us(2)))
     )
 
 
@@ -87,8 +102,7 @@ def parse_short_us_date(text: Column) -> Column:
     m = F.regexp_extract(text, _SHORT_US_DATE, 1)
     d = F.regexp_extract(text, _SHORT_US_DATE, 2)
     y = F.regexp_extract(text, _SHORT_US_DATE, 3)
-    iso = F.concat(F.lit("20"), y, F.lit("-"), F.lpad(m, 2, "0"), F.lit("-"), F.lpad(d, 2, "0"))
-    return F.when(text.rlike(_SHORT_US_DATE), F.try_to_date(iso, "yyyy-MM-dd"))
+    return F.when(text.rlike(_SHORT_US_DATE), _iso_date(F.concat(F.lit("20"), y), m, d))
 
 
 def _timestamp_from_parts(y, mo, d, h, mi, s, ntz: bool) -> Column:

@@ -74,15 +74,23 @@ def tag_csv_lines(
         .where(F.col("_body") != "")
         .select(*keep, "_body", split_csv(F.col("_body")).alias("_raw"))
     )
-    texts = [field_text(F.get(F.col("_raw"), i), null_token).alias(f"_t{i}") for i in range(len(fields))]
-    staged = staged.select(*keep, "_body", (F.size("_raw") == len(fields)).alias("_count_ok"), *texts)
-
-    typed = [parse_text_as(F.col(f"_t{i}"), f.dataType) for i, f in enumerate(fields)]
-    failed = [F.col(f"_t{i}").isNotNull() & typed[i].isNull() for i in range(len(fields))]
+    n = len(fields)
+    # One projection per step: each value is computed once and referenced by column, so
+    # no expression is evaluated again inside a conditional branch.
+    staged = staged.select(
+        *keep, "_body", (F.size("_raw") == n).alias("_count_ok"),
+        *[F.trim(F.get(F.col("_raw"), i)).alias(f"_r{i}") for i in range(n)],
+    )
+    staged = staged.select(
+        *keep, "_body", "_count_ok", *[field_text(F.col(f"_r{i}"), null_token).alias(f"_t{i}") for i in range(n)]
+    )
+    staged = staged.select(
+        *keep, "_body", "_count_ok", *[f"_t{i}" for i in range(n)],
+        *[parse_text_as(F.col(f"_t{i}"), f.dataType).alias(f"_v{i}") for i, f in enumerate(fields)],
+    )
     staged = staged.select(
-        *keep, "_body", "_count_ok",
-        *[t.alias(f"_v{i}") for i, t in enumerate(typed)],
-        *[b.alias(f"_b{i}") for i, b in enumerate(failed)],
+        *keep, "_body", "_count_ok", *[f"_v{i}" for i in range(n)],
+        *[(F.col(f"_t{i}").isNotNull() & F.col(f"_v{i}").isNull()).alias(f"_b{i}") for i in range(n)],
     )
     corrupt = ~F.col("_count_ok") | _any([F.col(f"_b{i}") for i in range(len(fields))])
     parts = [F.when(~corrupt, F.col(f"_v{i}")).alias(f.name) for i, f in enumerate(fields)]
