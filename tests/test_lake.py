@@ -54,7 +54,7 @@ def test_rerun_after_stop_equals_clean_run(spark, folder):
     clean = {r.dataset: (r.valid_rows, r.corrupt_rows) for r in ingest.ingest_all_products(spark, folder).collect()}
     for name, (valid, bad) in clean.items():
         assert counts[(name, "canonical")] == valid
-        assert counts[(f"{name}_err", "error")] == bad
+        assert counts[(name, "error")] == bad
 
 
 def test_all_products_law(spark, folder):

@@ -130,6 +130,7 @@ JSON_LINES = [
     '{"city": "Kel", "Population": 3}',
     '{"City": null, "Population": null}',
     "",
+    "  ,",
     "]",
 ]
 
@@ -154,7 +155,7 @@ def test_json_details(spark):
     rows = {(r.line_no, r.element): r for r in tag_json_lines(_lines_df(spark, JSON_LINES), JSON_SCHEMA).collect()}
     assert rows[(2, 1)].City == " Avon " and rows[(2, 1)].DateCollected == dt.date(2021, 6, 10)
     assert rows[(8, 2)].City == "Fen" and rows[(8, 2)].DateCollected is None
-    assert rows[(3, 1)].corrupt and rows[(1, 1)].corrupt and rows[(16, 1)].corrupt
+    assert rows[(3, 1)].corrupt and rows[(1, 1)].corrupt and rows[(17, 1)].corrupt and rows[(16, 1)].corrupt
     assert rows[(13, 1)].City is None and not rows[(13, 1)].corrupt
     nulls = {(r.line_no, r.element): r for r in tag_json_lines(_lines_df(spark, JSON_LINES), JSON_SCHEMA, null_token="NULL").collect()}
     assert not nulls[(3, 1)].corrupt and nulls[(3, 1)].Population is None

@@ -30,9 +30,14 @@ from tidelake.functions.text import parse_short_us_date, parse_timestamp
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
+def blank(line: Column) -> Column:
+    """A line holding nothing but whitespace gives no row."""
+    return F.regexp_replace(line, r"^\s+|\s+$", "") == ""
+
+
 def json_body(line: Column) -> Column:
     """The line without surrounding whitespace and without one trailing comma."""
-    return F.regexp_replace(F.trim(F.regexp_replace(line, r"\r$", "")), r"\s*,$", "")
+    return F.regexp_replace(F.regexp_replace(line, r"^\s+|\s+$", ""), r"\s*,$", "")
 
 
 def parse_variant(body: Column) -> Column:

@@ -50,14 +50,27 @@ def _explode_offsets(df: DataFrame, offs: list) -> DataFrame:
     )
 
 
-def nearest_neighbours(points: DataFrame, k: int = 3, start_km: float = 8.0) -> DataFrame:
+def _start_size(pts: DataFrame, n: int, k: int) -> float:
+    """A first cell size from the data: the spacing k points would have if the points were
+    spread evenly over the two widest extents of their bounding box, quartered so that
+    dense areas still start on fine cells."""
+    b = pts.agg(*[F.max(c) - F.min(c) for c in ("x", "y", "z")]).first()
+    extents = sorted(float(v or 0.0) for v in b)
+    area = max(extents[1] * extents[2], 1.0)
+    return max(1.0, math.sqrt(area * k / max(n, 1)) / 4)
+
+
+def nearest_neighbours(points: DataFrame, k: int = 3, start_km: float | None = None) -> DataFrame:
     """(code, rank, neighbour, distance_km) for the ``k`` nearest other points of each point.
 
     ``points`` has ``code``, ``lat``, ``lon``. Ties in distance go to the smaller code.
+    Each round's candidates are checkpointed once; only unresolved points go on to the
+    next, coarser round.
     """
     pts = _with_xyz(points).checkpoint()
+    n = pts.count()
+    size = start_km or _start_size(pts, n, k)
     pending = pts.select("code")
-    size = start_km
     done = []
     while True:
         grid = pts.select("code", "lat", "lon", *_cell(size))
@@ -68,17 +81,15 @@ def nearest_neighbours(points: DataFrame, k: int = 3, start_km: float = 8.0) ->
             haversine_km(F.col("p.lat"), F.col("p.lon"), F.col("q.lat"), F.col("q.lon")).alias("distance_km"),
         )
         w = Window.partitionBy("code").orderBy("distance_km", "neighbour")
-        top = cand.select("*", F.row_number().over(w).alias("rank")).where(F.col("rank") <= k)
+        top = cand.select("*", F.row_number().over(w).alias("rank")).where(F.col("rank") <= k).checkpoint()
         covers_all = size >= 2 * EARTH_RADIUS_KM
         stats = top.groupBy("code").agg(F.count("*").alias("n"), F.max("distance_km").alias("kth"))
-        proven = stats.where((F.col("n") == k) & (F.col("kth") <= size)) if not covers_all else stats
-        resolved = top.join(proven.select("code"), "code", "left_semi").checkpoint()
-        done.append(resolved)
-        pending = pending.join(proven.select("code"), "code", "left_anti")
+        proven = stats if covers_all else stats.where((F.col("n") == k) & (F.col("kth") <= size))
+        done.append(top.join(proven.select("code"), "code", "left_semi"))
         if covers_all:
             break
-        pending = pending.checkpoint()
-        if pending.limit(1).count() == 0:
+        pending = pending.join(proven.select("code"), "code", "left_anti").checkpoint()
+        if pending.isEmpty():
             break
         size *= 2
     out = done[0]

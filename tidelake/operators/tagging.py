@@ -56,6 +56,7 @@ def tag_csv_lines(
     null_token: str | None = NULL_TOKEN,
     header_lines: int = 1,
     with_reason: bool = False,
+    skipped_as: str | None = None,
 ) -> DataFrame:
     """Typed, tagged rows of headed CSV lines bound to the schema's data fields by position.
 
@@ -65,15 +66,19 @@ def tag_csv_lines(
     non-null field that fails its type, is corrupt: its data fields are null and the marker
     holds the line without its final carriage return. With ``with_reason`` two more columns
     say why: ``reason`` (field_count or type) and ``field`` (first failing field).
+    With ``skipped_as`` the header and blank lines are kept, flagged true in that column,
+    with null fields and a null marker, so one pass can account for every line.
     """
     fields = _data_fields(schema, marker)
     body = strip_final_cr(F.col("line"))
-    staged = (
-        lines.where(F.col("line_no") > header_lines)
-        .select(*keep, body.alias("_body"))
-        .where(F.col("_body") != "")
-        .select(*keep, "_body", split_csv(F.col("_body")).alias("_raw"))
-    )
+    is_skipped = (F.col("line_no") <= header_lines) | (F.col("_body") == "")
+    staged = lines.select(*keep, "line_no", body.alias("_body"))
+    if skipped_as:
+        staged = staged.select(*keep, "_body", is_skipped.alias(skipped_as))
+        keep = tuple(keep) + (skipped_as,)
+    else:
+        staged = staged.where(~is_skipped).select(*keep, "_body")
+    staged = staged.select(*keep, "_body", split_csv(F.col("_body")).alias("_raw"))
     n = len(fields)
     # One projection per step: each value is computed once and referenced by column, so
     # no expression is evaluated again inside a conditional branch.
@@ -93,7 +98,11 @@ def tag_csv_lines(
         *[(F.col(f"_t{i}").isNotNull() & F.col(f"_v{i}").isNull()).alias(f"_b{i}") for i in range(n)],
     )
     corrupt = ~F.col("_count_ok") | _any([F.col(f"_b{i}") for i in range(len(fields))])
+    if skipped_as:
+        corrupt = ~F.col(skipped_as) & corrupt
     parts = [F.when(~corrupt, F.col(f"_v{i}")).alias(f.name) for i, f in enumerate(fields)]
+    if skipped_as:
+        parts = [F.when(~F.col(skipped_as), p).alias(f.name) for p, f in zip(parts, fields)]
     parts.append(F.when(corrupt, F.col("_body")).alias(marker))
     if with_reason:
         first_bad = F.coalesce(*[F.when(F.col(f"_b{i}"), F.lit(f.name)) for i, f in enumerate(fields)])
@@ -124,8 +133,8 @@ def tag_json_lines(
     fields = _data_fields(schema, marker)
     body = jf.json_body(F.col("line"))
     staged = (
-        lines.select(*keep, "line", body.alias("_body"))
-        .where(F.col("_body") != "")
+        lines.where(~jf.blank(F.col("line")))
+        .select(*keep, "line", body.alias("_body"))
         .select(*keep, "line", jf.parse_variant(F.col("_body")).alias("_v"))
         .select(*keep, "line", F.posexplode(jf.elements(F.col("_v"))).alias("_pos", "_item"))
     )

@@ -253,10 +253,7 @@ def ingest_rerun_after_stop(spark: SparkSession, sf_dir: str, stop_after_writes:
     except StopRun:
         pass
     results = ingest_all(spark, sf_dir, root)
-    return zone_counts(spark, results).select(
-        F.when(F.col("zone") == lake.ERROR, F.concat(F.col("dataset"), F.lit("_err"))).otherwise(F.col("dataset")).alias("dataset"),
-        "zone", "rows",
-    )
+    return zone_counts(spark, results).select("dataset", "zone", "rows")
 
 
 def ingest_county_partitions(spark: SparkSession, sf_dir: str, second_batch_from: str = "2021-06-01") -> DataFrame:

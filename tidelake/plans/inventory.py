@@ -39,7 +39,7 @@ def raw_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
     frames = []
     for spec in ALL_DATASETS:
         product, dataset = feeds.file_segments(F.col("file_name"))
-        frames.append(feeds.read_feed(spark, sf_dir, spec).select(product.alias("product"), dataset.alias("dataset"), "file_name"))
+        frames.append(feeds.read_feed(spark, sf_dir, spec, spread=False).select(product.alias("product"), dataset.alias("dataset"), "file_name"))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

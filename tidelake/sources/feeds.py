@@ -44,16 +44,18 @@ def table_path(base_dir: str, table: str) -> str:
     return f"{base_dir.rstrip('/')}/{table}.parquet"
 
 
-def read_feed(spark: SparkSession, base_dir: str, spec: DatasetSpec, min_partitions: int | None = None) -> DataFrame:
+def read_feed(spark: SparkSession, base_dir: str, spec: DatasetSpec, spread: bool = True) -> DataFrame:
     """The feed table of a dataset, with only the columns ingest uses.
 
-    Parsing lines is CPU-bound, so a scan with fewer splits than the cluster has cores
-    (a small table stored in few row groups) is spread round-robin over
-    ``min_partitions`` (default: the default parallelism). A large feed already has more
-    splits than cores and is left as scanned, with no shuffle.
+    Parsing lines is CPU-bound, so with ``spread`` a scan with fewer splits than the
+    cluster has cores (a small table stored in few row groups) is spread round-robin over
+    the default parallelism. A large feed already has more splits than cores and is left
+    as scanned, with no shuffle. Reads that only count lines pass ``spread=False``.
     """
     df = spark.read.parquet(table_path(base_dir, spec.feed)).select(*FEED_COLUMNS)
-    floor = min_partitions or spark.sparkContext.defaultParallelism
+    if not spread:
+        return df
+    floor = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < floor:
         df = df.repartition(floor)
     return df
