@@ -1,0 +1,23 @@
+"""Join helpers that broadcast only what is proven small."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a key-only side that may be shipped to every executor (a few MB of keys).
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def semi_join_checked(big: DataFrame, keys_df: DataFrame, on: Sequence[str], limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Rows of ``big`` whose ``on`` columns appear in ``keys_df``.
+
+    ``keys_df`` is materialized and counted first; it is broadcast only when it holds at
+    most ``limit`` rows, otherwise the semi-join shuffles both sides by key.
+    """
+    keys = keys_df.select(*on).checkpoint()
+    if keys.count() <= limit:
+        return big.join(F.broadcast(keys), list(on), "left_semi")
+    return big.join(keys, list(on), "left_semi")
