@@ -27,7 +27,7 @@ def county_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 def county_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One report per fips and date (non-null both)."""
     rows = county_rows(spark, sf_dir).where(F.col("date").isNotNull() & F.col("fips").isNotNull())
-    return latest_per_key(rows, ["fips", "date"])
+    return latest_per_key(rows, ["fips", "date"], cluster_by=["fips"])
 
 
 def county_place_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -58,10 +58,10 @@ def national_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
 def province_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
     rows = valid_feed_rows(spark, sf_dir, PROVINCES).where(F.col("Date").isNotNull() & F.col("ProvinceCode").isNotNull())
     rows = rows.withColumn("day", utc_day(F.col("Date")))
-    return latest_per_key(rows, ["ProvinceCode", "day"])
+    return latest_per_key(rows, ["ProvinceCode", "day"], cluster_by=["ProvinceCode"])
 
 
 def region_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
     rows = valid_feed_rows(spark, sf_dir, REGIONS).where(F.col("Date").isNotNull() & F.col("RegionCode").isNotNull())
     rows = rows.withColumn("day", utc_day(F.col("Date")))
-    return latest_per_key(rows, ["RegionCode", "day"])
+    return latest_per_key(rows, ["RegionCode", "day"], cluster_by=["RegionCode"])
