@@ -1,4 +1,4 @@
--- Tagged province rows: every data line of province_feed typed by position (times read as UTC), with the corrupt line text.
+-- Tagged province rows: every data line of province_feed typed by position (times read as UTC), with the corrupt line text and the reason.
 SELECT file_name, line_no, landed_at,
        CASE WHEN NOT bad THEN v1 END AS SNo,
        CASE WHEN NOT bad THEN v2 END AS Date,
@@ -11,7 +11,9 @@ SELECT file_name, line_no, landed_at,
        CASE WHEN NOT bad THEN v9 END AS Latitude,
        CASE WHEN NOT bad THEN v10 END AS Longitude,
        CASE WHEN NOT bad THEN v11 END AS TotalPositiveCases,
-       CASE WHEN bad THEN body END AS Corrupted
+       CASE WHEN bad THEN body END AS Corrupted,
+       CASE WHEN NOT count_ok THEN 'field_count' WHEN bad THEN 'type' END AS reason,
+       CASE WHEN count_ok AND bad THEN CASE WHEN t1 IS NOT NULL AND v1 IS NULL THEN 'SNo' WHEN t2 IS NOT NULL AND v2 IS NULL THEN 'Date' WHEN t4 IS NOT NULL AND v4 IS NULL THEN 'RegionCode' WHEN t6 IS NOT NULL AND v6 IS NULL THEN 'ProvinceCode' WHEN t9 IS NOT NULL AND v9 IS NULL THEN 'Latitude' WHEN t10 IS NOT NULL AND v10 IS NULL THEN 'Longitude' WHEN t11 IS NOT NULL AND v11 IS NULL THEN 'TotalPositiveCases' END END AS field
 FROM (
     SELECT *,
            NOT count_ok

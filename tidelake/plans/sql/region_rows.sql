@@ -1,4 +1,4 @@
--- Tagged region rows: every data line of region_feed typed by position (times read as UTC), with the corrupt line text.
+-- Tagged region rows: every data line of region_feed typed by position (times read as UTC), with the corrupt line text and the reason.
 SELECT file_name, line_no, landed_at,
        CASE WHEN NOT bad THEN v1 END AS SNo,
        CASE WHEN NOT bad THEN v2 END AS Date,
@@ -17,7 +17,9 @@ SELECT file_name, line_no, landed_at,
        CASE WHEN NOT bad THEN v15 END AS Deaths,
        CASE WHEN NOT bad THEN v16 END AS TotalPositiveCases,
        CASE WHEN NOT bad THEN v17 END AS TestsPerformed,
-       CASE WHEN bad THEN body END AS Corrupted
+       CASE WHEN bad THEN body END AS Corrupted,
+       CASE WHEN NOT count_ok THEN 'field_count' WHEN bad THEN 'type' END AS reason,
+       CASE WHEN count_ok AND bad THEN CASE WHEN t1 IS NOT NULL AND v1 IS NULL THEN 'SNo' WHEN t2 IS NOT NULL AND v2 IS NULL THEN 'Date' WHEN t4 IS NOT NULL AND v4 IS NULL THEN 'RegionCode' WHEN t6 IS NOT NULL AND v6 IS NULL THEN 'Latitude' WHEN t7 IS NOT NULL AND v7 IS NULL THEN 'Longitude' WHEN t8 IS NOT NULL AND v8 IS NULL THEN 'HospitalizedPatients' WHEN t9 IS NOT NULL AND v9 IS NULL THEN 'IntensiveCarePatients' WHEN t10 IS NOT NULL AND v10 IS NULL THEN 'TotalHospitalizedPatients' WHEN t11 IS NOT NULL AND v11 IS NULL THEN 'HomeContainment' WHEN t12 IS NOT NULL AND v12 IS NULL THEN 'CurrentPositiveCases' WHEN t13 IS NOT NULL AND v13 IS NULL THEN 'NewPositiveCases' WHEN t14 IS NOT NULL AND v14 IS NULL THEN 'Recovered' WHEN t15 IS NOT NULL AND v15 IS NULL THEN 'Deaths' WHEN t16 IS NOT NULL AND v16 IS NULL THEN 'TotalPositiveCases' WHEN t17 IS NOT NULL AND v17 IS NULL THEN 'TestsPerformed' END END AS field
 FROM (
     SELECT *,
            NOT count_ok
