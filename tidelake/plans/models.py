@@ -69,6 +69,9 @@ def trend_forecast(daily: DataFrame, key: str, date_col: str, value: str, fit_da
     """Log-linear trend of the trailing 7-day mean over the last ``fit_days`` days of each
     series, projected ``horizon`` days past its last date.
 
+    Each mean is placed at the centre of its window (three days back), so the trend is not
+    biased low by the lag of a trailing mean.
+
     Returns (key, base_date, forecast_date, horizon_days, predicted, slope_per_day).
     """
     w7 = Window.partitionBy(key).orderBy(day_number(F.col(date_col))).rangeBetween(-6, 0)
@@ -78,9 +81,10 @@ def trend_forecast(daily: DataFrame, key: str, date_col: str, value: str, fit_da
     )
     last = smooth.groupBy(key).agg(F.max("x").alias("x_last"))
     recent = smooth.join(last, key).where(F.col("x") > F.col("x_last") - fit_days)
+    centre = (F.col("x") - 3).cast("double")
     fit = recent.groupBy(key, "x_last").agg(
-        F.regr_slope(F.log1p("m7"), F.col("x").cast("double")).alias("slope"),
-        F.regr_intercept(F.log1p("m7"), F.col("x").cast("double")).alias("intercept"),
+        F.regr_slope(F.log1p("m7"), centre).alias("slope"),
+        F.regr_intercept(F.log1p("m7"), centre).alias("intercept"),
         F.max_by("m7", "x").alias("m_last"),
     )
     steps = F.sequence(F.lit(1), F.lit(horizon))
@@ -118,16 +122,22 @@ def _icu_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     return feats.join(past, ["region_code", "x"], "left")
 
 
-def region_icu_forecast(spark: SparkSession, sf_dir: str, horizons: tuple[int, ...] = (7, 14)) -> DataFrame:
+def region_icu_forecast(
+    spark: SparkSession, sf_dir: str, horizons: tuple[int, ...] = (7, 14), as_of: str | None = None
+) -> DataFrame:
     """Forecast intensive-care occupancy per region 7 and 14 days past its latest report.
 
     Training pairs each report day with the occupancy ``h`` days later (a join on day
     number, no per-region loop); the model is pooled over regions so that small regions
-    borrow strength from large ones.
+    borrow strength from large ones. ``as_of`` (a date) hides later reports, for
+    evaluation on held-out days.
     """
     # One row per region and day: small, and read once per training iteration, so it is
     # materialized rather than re-derived from the feed each time.
-    feats = _icu_features(spark, sf_dir).checkpoint()
+    feats = _icu_features(spark, sf_dir)
+    if as_of is not None:
+        feats = feats.where(F.col("day") <= F.lit(as_of).cast("date"))
+    feats = feats.checkpoint()
     cols = ["icu", "icu_prev", "hospitalized", "cases_7d", "cases_prev"]
     complete = feats.dropna(subset=cols)
     assembler = VectorAssembler(inputCols=cols, outputCol="features")
