@@ -6,7 +6,6 @@ import math
 
 import brute
 import brute_reports as br
-import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 

@@ -3,7 +3,6 @@
 import datetime as dt
 import math
 
-import pytest
 from pyspark.sql import functions as F
 
 from tidelake.plans import inventory, models
@@ -43,7 +42,7 @@ def test_curve_clusters_separate_shapes(spark):
     assert labels[0] != labels[9]
 
 
-def test_icu_forecast_on_held_out_days(spark, data_dir):
+def test_icu_forecast_beats_carry_forward_on_held_out_days(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     out = models.region_icu_forecast(spark, folder).collect()
     assert out and all(r.forecast_icu >= 0 for r in out)
@@ -63,7 +62,7 @@ def test_icu_forecast_on_held_out_days(spark, data_dir):
     assert model_err
     scale = sum(actual.values()) / len(actual)
     print("held-out MAE model", sum(model_err) / len(model_err), "carry-forward", sum(naive_err) / len(naive_err), "mean icu", scale)
-    assert sum(model_err) / len(model_err) <= max(1.0, 0.5 * scale)
+    assert sum(model_err) / len(model_err) < sum(naive_err) / len(naive_err)
 
 
 def test_county_models_cover_every_county(spark, data_dir):

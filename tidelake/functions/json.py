@@ -53,10 +53,6 @@ def parse_variant(body: Column) -> Column:
     return F.when(whole_object | whole_array, v)
 
 
-def variant_kind(v: Column) -> Column:
-    return F.schema_of_variant(v)
-
-
 def is_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 

@@ -54,6 +54,13 @@ def workspace(spark: SparkSession, job: str) -> str:
     return f"{base.rstrip('/')}/tidelake/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path`` (any Hadoop-compatible file system)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def check_table_name(name: str) -> str:
     """A published name must be a plain SQL identifier (``a-b`` is not)."""
     if not _IDENTIFIER.match(name):

@@ -12,19 +12,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidelake import lake
 from tidelake.operators.series import LATEST_ORDER, latest_per_key
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
-
 def upsert_partitions(
     spark: SparkSession,
     target: str,
@@ -41,7 +33,7 @@ def upsert_partitions(
     if partition_col not in keys:
         raise ValueError("the partition column must be part of the key")
     incoming = latest_per_key(batch, keys, order)
-    if _exists(spark, target):
+    if lake.path_exists(spark, target):
         stored = spark.read.parquet(target).select(*incoming.columns)
         touched = incoming.select(partition_col).distinct()
         stored = stored.join(touched, partition_col, "left_semi")

@@ -35,7 +35,7 @@ def _cell(size_km: float):
     return [F.floor(F.col(a) / F.lit(size_km)).cast("long").alias(f"c{a}") for a in ("x", "y", "z")]
 
 
-def _offsets(reach: int, half: bool = False) -> DataFrame | list:
+def _offsets(reach: int, half: bool = False) -> list[tuple[int, int, int]]:
     offs = list(itertools.product(range(-reach, reach + 1), repeat=3))
     if half:
         offs = [o for o in offs if o > (0, 0, 0)]

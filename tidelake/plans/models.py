@@ -6,7 +6,8 @@
   over the last four weeks, fitted with the ``regr_slope``/``regr_intercept`` aggregates
   (one grouped pass, no per-county loop), projected 14 days ahead.
 * ``region_icu_forecast``: one linear model per horizon, pooled over regions, predicting
-  intensive-care occupancy from current and lagged occupancy, hospital load and cases.
+  the change in intensive-care occupancy from the past week's change in occupancy and in
+  new cases.
 """
 
 from __future__ import annotations
@@ -127,25 +128,30 @@ def region_icu_forecast(
 ) -> DataFrame:
     """Forecast intensive-care occupancy per region 7 and 14 days past its latest report.
 
-    Training pairs each report day with the occupancy ``h`` days later (a join on day
-    number, no per-region loop); the model is pooled over regions so that small regions
-    borrow strength from large ones. ``as_of`` (a date) hides later reports, for
-    evaluation on held-out days.
+    For each horizon a linear model, pooled over regions, predicts the change in
+    occupancy from its change over the past week and the change in weekly new cases; the
+    forecast is today's occupancy plus that change, never below zero. Training pairs each
+    report day with the occupancy ``h`` days later by a join on day number (no per-region
+    loop). ``as_of`` (a date) hides later reports, for evaluation on held-out days.
     """
-    # One row per region and day: small, and read once per training iteration, so it is
-    # materialized rather than re-derived from the feed each time.
     feats = _icu_features(spark, sf_dir)
     if as_of is not None:
         feats = feats.where(F.col("day") <= F.lit(as_of).cast("date"))
-    feats = feats.checkpoint()
-    cols = ["icu", "icu_prev", "hospitalized", "cases_7d", "cases_prev"]
-    complete = feats.dropna(subset=cols)
+    # One row per region and day: small, and read once per training iteration, so it is
+    # materialized rather than re-derived from the feed each time.
+    feats = feats.select(
+        "*", (F.col("icu") - F.col("icu_prev")).alias("icu_change"),
+        (F.col("cases_7d") - F.col("cases_prev")).alias("cases_change"),
+    ).checkpoint()
+    cols = ["icu_change", "cases_change"]
+    complete = feats.dropna(subset=["icu", *cols])
     assembler = VectorAssembler(inputCols=cols, outputCol="features")
     latest = complete.groupBy("region_code").agg(F.max("x").alias("x")).join(complete, ["region_code", "x"])
     outs = []
     for h in horizons:
-        target = feats.select("region_code", (F.col("x") - h).alias("x"), F.col("icu").alias("label")).where(F.col("label").isNotNull())
-        train = assembler.transform(complete.join(target, ["region_code", "x"])).checkpoint()
+        target = feats.select("region_code", (F.col("x") - h).alias("x"), F.col("icu").alias("future"))
+        pairs = complete.join(target, ["region_code", "x"]).where(F.col("future").isNotNull())
+        train = assembler.transform(pairs.withColumn("label", F.col("future") - F.col("icu"))).checkpoint()
         if train.limit(1).count() == 0:
             continue
         model = LinearRegression(featuresCol="features", labelCol="label", regParam=0.0).fit(train)
@@ -153,7 +159,7 @@ def region_icu_forecast(
             "region_code", F.date_from_unix_date("x").alias("base_day"),
             F.date_from_unix_date((F.col("x") + h).cast("int")).alias("forecast_day"),
             F.lit(h).alias("horizon_days"), F.col("icu").alias("icu_now"),
-            F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast_icu"),
+            F.greatest(F.col("icu") + F.col("prediction"), F.lit(0.0)).alias("forecast_icu"),
         )
         outs.append(pred)
     if not outs:

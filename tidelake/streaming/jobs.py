@@ -49,19 +49,6 @@ def _append_batch(df: DataFrame, path: str, batch_id: int) -> None:
     lake.write_parquet(df.withColumn("batch_id", F.lit(batch_id)), path, partition_by=["batch_id"], dynamic=True)
 
 
-def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Rows appended by micro-batches (without the batch partition column)."""
-    if not lake_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop("batch_id")
-
-
-def lake_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _run(writer, checkpoint: str) -> StreamingQuery:
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
