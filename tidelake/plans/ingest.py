@@ -6,9 +6,12 @@ fields only) to ``<product>/canonical/<name>.parquet``, then registers both as e
 tables. The error zone is written first and always, even when empty, so a failure between
 the two writes never leaves stale errors beside fresh canonical data.
 
-The plan is map-only: scan, parse, filter, write. The tagged frame is persisted for the two
-writes so the lines are read and parsed once; if an executor is lost its blocks are rebuilt
-from the feed, which is durable.
+The plan is map-only: scan, parse, filter, write. By default the tagged frame is persisted
+for the two writes so the lines are read and parsed once; if an executor is lost its
+blocks are rebuilt from the feed, which is durable. With ``cache=False`` each write
+re-reads and re-parses the lines instead, trading CPU for the memory and local disk the
+cached frame would take, which is the better trade when a run holds far more data than
+the executors' combined memory.
 """
 
 from __future__ import annotations
@@ -93,6 +96,7 @@ def ingest_dataset(
     view: bool = False,
     null_token: str | None = None,
     on_write: Callable[[str], None] | None = None,
+    cache: bool = True,
 ) -> Ingested:
     """Tag one dataset's lines and publish its error and canonical zones."""
     keep = ("file_name", "line_no", "element") if spec.fmt == "json" else ("file_name", "line_no")
@@ -103,7 +107,8 @@ def ingest_dataset(
     error_path = lake.zone_path(lake_root, spec.product, lake.ERROR, spec.error_name)
     canonical_path = lake.zone_path(lake_root, spec.product, lake.CANONICAL, spec.name)
 
-    tagged.persist(StorageLevel.MEMORY_AND_DISK)
+    if cache:
+        tagged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         lake.write_parquet(error_df, error_path)
         if on_write:
@@ -112,7 +117,8 @@ def ingest_dataset(
         if on_write:
             on_write(canonical_path)
     finally:
-        tagged.unpersist()
+        if cache:
+            tagged.unpersist()
     error_table = lake.publish_table(spark, spec.error_name, error_path, error_df.schema, database=database)
     canonical_table = lake.publish_table(spark, spec.name, canonical_path, canonical_df.schema, database=database)
     if view:
@@ -139,6 +145,7 @@ def ingest_all(
     *,
     database: str | None = None,
     on_write: Callable[[str], None] | None = None,
+    cache: bool = True,
 ) -> list[Ingested]:
     """Ingest several datasets, each with its own schema, in one run."""
     check_unique_names(specs)
@@ -147,7 +154,7 @@ def ingest_all(
     return [
         ingest_dataset(
             spark, feeds.read_feed(spark, sf_dir, s), stored[s.name], s, lake_root,
-            database=database, view=True, on_write=on_write,
+            database=database, view=True, on_write=on_write, cache=cache,
         )
         for s in specs
     ]
