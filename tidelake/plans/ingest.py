@@ -17,6 +17,7 @@ the executors' combined memory.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -147,17 +148,28 @@ def ingest_all(
     on_write: Callable[[str], None] | None = None,
     cache: bool = True,
 ) -> list[Ingested]:
-    """Ingest several datasets, each with its own schema, in one run."""
+    """Ingest several datasets, each with its own schema, in one run.
+
+    Names are checked and every schema is loaded before the first write. The datasets are
+    independent, so their jobs are submitted from separate driver threads and share the
+    cluster; within each dataset the error zone is still written before the canonical
+    zone. With ``on_write`` (a hook called after every write) they run one at a time, in
+    order, so the hook sees a single sequence of writes.
+    """
     check_unique_names(specs)
     reg = registry(spark, sf_dir)
     stored = {s.name: latest_struct_schema(reg, s.name) for s in specs}
-    return [
-        ingest_dataset(
-            spark, feeds.read_feed(spark, sf_dir, s), stored[s.name], s, lake_root,
+
+    def one(spec: DatasetSpec) -> Ingested:
+        return ingest_dataset(
+            spark, feeds.read_feed(spark, sf_dir, spec), stored[spec.name], spec, lake_root,
             database=database, view=True, on_write=on_write, cache=cache,
         )
-        for s in specs
-    ]
+
+    if on_write is not None or len(specs) < 2:
+        return [one(s) for s in specs]
+    with ThreadPoolExecutor(max_workers=len(specs)) as pool:
+        return list(pool.map(one, specs))
 
 
 def zone_counts(spark: SparkSession, results: Sequence[Ingested]) -> DataFrame:
