@@ -97,3 +97,14 @@ def test_ingest_without_cache_writes_the_same_zones(spark, folder, tmp_path):
     b = ingest.ingest_dataset(spark, lines, stored, STATES, str(tmp_path / "b"), cache=False)
     for pa, pb in ((a.canonical_path, b.canonical_path), (a.error_path, b.error_path)):
         assert sorted(map(tuple, spark.read.parquet(pa).collect()), key=str) == sorted(map(tuple, spark.read.parquet(pb).collect()), key=str)
+
+
+def test_another_run_changes_no_stored_row(spark, folder, tmp_path):
+    root = str(tmp_path)
+    first = ingest.ingest_all(spark, folder, root)
+    before = {r.canonical_path: sorted(map(tuple, spark.read.parquet(r.canonical_path).collect()), key=str) for r in first}
+    errors = {r.error_path: spark.read.parquet(r.error_path).count() for r in first}
+    again = ingest.ingest_all(spark, folder, root)
+    for r in again:
+        assert sorted(map(tuple, spark.read.parquet(r.canonical_path).collect()), key=str) == before[r.canonical_path]
+        assert spark.read.parquet(r.error_path).count() == errors[r.error_path]
