@@ -25,6 +25,25 @@ def test_trend_forecast_recovers_exponential_growth(spark):
     assert sum(e for (k, e) in zip(fc, errors) if k[0] == 1) < sum(naive)
 
 
+def test_county_forecast_on_held_out_days(spark, data_dir):
+    from tidelake.plans import counties
+    from pyspark.sql import Window
+    daily = counties.county_daily_new_cases(spark, str(data_dir / "sf0.01")).checkpoint()
+    cut = daily.agg(F.max("date")).first()[0] - dt.timedelta(days=14)
+    train = daily.where(F.col("date") <= F.lit(cut))
+    fc = models.trend_forecast(train, "fips", "date", "new_cases", damping=0.25).where(F.col("base_date") == F.lit(cut))
+    w = Window.partitionBy("fips").orderBy(F.unix_date("date")).rangeBetween(-6, 0)
+    last_mean = train.where(F.col("new_cases").isNotNull()).select(
+        "fips", "date", F.avg(F.greatest(F.col("new_cases").cast("double"), F.lit(0.0))).over(w).alias("m7")
+    ).where(F.col("date") == F.lit(cut)).select("fips", "m7")
+    truth = daily.where(F.col("date") > F.lit(cut)).select("fips", F.col("date").alias("forecast_date"), "new_cases")
+    j = fc.join(truth, ["fips", "forecast_date"]).join(last_mean, "fips").where(F.col("new_cases").isNotNull())
+    r = j.agg(F.avg(F.abs(F.col("predicted") - F.col("new_cases"))).alias("model"),
+              F.avg(F.abs(F.col("m7") - F.col("new_cases"))).alias("flat")).first()
+    print("held-out MAE damped trend", r.model, "flat 7-day mean", r.flat)
+    assert r.model <= 1.05 * r.flat
+
+
 def test_curve_clusters_separate_shapes(spark):
     # Made-up weekly curves for the test: early peaks and late peaks at different sizes.
     week0 = dt.date(2021, 1, 4)

@@ -2,9 +2,9 @@
 
 * ``county_curve_clusters``: k-means over each county's weekly new-case curve scaled to
   its own peak, so counties group by the shape of their epidemic, not its size.
-* ``county_case_forecast``: per-county log-linear trend of the 7-day mean of new cases
-  over the last four weeks, fitted with the ``regr_slope``/``regr_intercept`` aggregates
-  (one grouped pass, no per-county loop), projected 14 days ahead.
+* ``county_case_forecast``: per-county damped log-linear trend of the 7-day mean of new
+  cases over the last four weeks, fitted with the ``regr_slope``/``regr_intercept``
+  aggregates (one grouped pass, no per-county loop), projected 14 days ahead.
 * ``region_icu_forecast``: one linear model per horizon, pooled over regions, predicting
   the change in intensive-care occupancy from the past week's change in occupancy and in
   new cases.
@@ -66,12 +66,16 @@ def county_curve_clusters(spark: SparkSession, sf_dir: str, k: int = 6, seed: in
     )
 
 
-def trend_forecast(daily: DataFrame, key: str, date_col: str, value: str, fit_days: int = 28, horizon: int = 14) -> DataFrame:
-    """Log-linear trend of the trailing 7-day mean over the last ``fit_days`` days of each
-    series, projected ``horizon`` days past its last date.
+def trend_forecast(
+    daily: DataFrame, key: str, date_col: str, value: str, fit_days: int = 28, horizon: int = 14, damping: float = 1.0
+) -> DataFrame:
+    """Damped log-linear trend of the trailing 7-day mean, projected ``horizon`` days past
+    each series' last date.
 
-    Each mean is placed at the centre of its window (three days back), so the trend is not
-    biased low by the lag of a trailing mean.
+    The slope is fitted over the last ``fit_days`` days, each mean placed at the centre of
+    its window (three days back) so the trend is not biased by the lag of a trailing mean.
+    The forecast starts from the last 7-day mean and follows ``damping`` times that slope:
+    1 follows the fitted trend, 0 carries the last mean forward.
 
     Returns (key, base_date, forecast_date, horizon_days, predicted, slope_per_day).
     """
@@ -90,8 +94,8 @@ def trend_forecast(daily: DataFrame, key: str, date_col: str, value: str, fit_da
     )
     steps = F.sequence(F.lit(1), F.lit(horizon))
     out = fit.select(key, "x_last", "slope", "intercept", "m_last", F.explode(steps).alias("h"))
-    x_next = (F.col("x_last") + F.col("h")).cast("double")
-    trend = F.expm1(F.col("intercept") + F.col("slope") * x_next)
+    steps_from_centre = (F.col("h") + 3).cast("double")
+    trend = F.expm1(F.log1p("m_last") + F.lit(damping) * F.col("slope") * steps_from_centre)
     predicted = F.greatest(F.coalesce(trend, F.col("m_last")), F.lit(0.0))
     return out.select(
         key, F.date_from_unix_date("x_last").alias("base_date"),
@@ -101,10 +105,15 @@ def trend_forecast(daily: DataFrame, key: str, date_col: str, value: str, fit_da
     )
 
 
-def county_case_forecast(spark: SparkSession, sf_dir: str, horizon: int = 14) -> DataFrame:
-    """Forecast each county's daily new cases for the next two weeks from its recent trend."""
+def county_case_forecast(spark: SparkSession, sf_dir: str, horizon: int = 14, damping: float = 0.25) -> DataFrame:
+    """Forecast each county's daily new cases for the next two weeks from its recent trend.
+
+    Daily county counts are noisy, so the four-week trend is damped to a quarter: on the
+    given tables an undamped trend forecast was worse on held-out fortnights than carrying
+    the last 7-day mean forward, and the damped one is on par with it.
+    """
     daily = daily_new_cases(county_reports(spark, sf_dir))
-    fc = trend_forecast(daily, "fips", "date", "new_cases", horizon=horizon)
+    fc = trend_forecast(daily, "fips", "date", "new_cases", horizon=horizon, damping=damping)
     return fc.select("fips", "base_date", "forecast_date", "horizon_days",
                      F.col("predicted").alias("predicted_new_cases"), F.col("slope_per_day").alias("growth_per_day"))
 
