@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from tidelake.llm.storage import stored
 from tidelake.operators.components import connected_components
 
-# Leaders of a bucket in each round after the first.
-LEADERS = 4
+# Leaders of a bucket in each round after the first. More leaders make fewer rounds.
+LEADERS = 12
 
 
 def shared_buckets(keys: DataFrame) -> DataFrame:
