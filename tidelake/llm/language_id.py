@@ -88,8 +88,8 @@ def identify(docs: DataFrame, *, text: Column, declared: Column, host: Column, s
     """``docs`` with ``language`` and ``confidence`` (0 to 1).
 
     The language is one of those declared in the table. It is null, and the text counts as
-    rejected, if the text is null or has no letters, or if chance explains its letters better
-    than any language does. Missing declarations, hosts and suffixes count as no evidence.
+    rejected, if the text is null or has no two letters in a row, or if chance explains its
+    letters better than any language does. Missing declarations, hosts and suffixes count as no evidence.
     The trigram model is fitted on about ``TEXTS_PER_LANGUAGE`` declared texts of each
     language, chosen by a hash of ``tie``; host priors count all rows. All rows and columns
     stay, but columns already named ``language`` or ``confidence`` are replaced.
