@@ -43,14 +43,18 @@ def json_body(line: Column) -> Column:
 def parse_variant(body: Column) -> Column:
     """VARIANT of a line that holds exactly one JSON object or array, else null.
 
-    The VARIANT parser stops after the first complete value, so the line must also end
-    with the closing bracket of that value.
+    The VARIANT parser stops after the first complete value and ignores the rest of its
+    input. So the line must also parse inside a list, as its only element, and inside an
+    object: text after the first value breaks at least one of the two.
     """
     v = F.try_parse_json(body)
     kind = F.schema_of_variant(v)
     whole_object = kind.startswith("OBJECT") & body.endswith("}")
     whole_array = kind.startswith("ARRAY") & body.endswith("]")
-    return F.when(whole_object | whole_array, v)
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
+    wrapped = F.try_parse_json(F.concat(F.lit('{"v": '), body, F.lit("}")))
+    alone = F.coalesce((F.size(listed) == 1) & wrapped.isNotNull(), F.lit(False))
+    return F.when((whole_object | whole_array) & alone, v)
 
 
 def is_object(v: Column) -> Column:

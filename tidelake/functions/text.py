@@ -28,22 +28,23 @@ from pyspark.sql.types import (
 # One CSV field per match, on the line with a comma put in front: a double-quoted field
 # (which may hold commas and doubled quotes) that ends at the next comma or the end of the
 # line, or else any run of characters other than a comma.
-CSV_FIELD_PATTERN = r',( *"(?:[^"]|"")*" *(?=,|$)|[^,]*)'
+# The possessive ``*+`` keeps the matcher from recursing, so a field may have any length.
+CSV_FIELD_PATTERN = r',( *"(?:[^"]|"")*+" *(?=,|\z)|[^,]*)'
 
 NULL_TOKEN = "NULL"
 
-_INT_TEXT = r"^-?[0-9]+$"
-_DECIMAL_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_US_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-_ISO_TIMESTAMP = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-_US_TIMESTAMP = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2}) (AM|PM)$"
-_SHORT_US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$"
+_INT_TEXT = r"^-?[0-9]+\z"
+_DECIMAL_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_US_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+_ISO_TIMESTAMP = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
+_US_TIMESTAMP = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2}) (AM|PM)\z"
+_SHORT_US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\z"
 
 
 def strip_final_cr(line: Column) -> Column:
     """The line without one final carriage return (files with CRLF line ends)."""
-    return F.regexp_replace(line, r"\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def split_csv(line: Column) -> Column:
@@ -78,7 +79,7 @@ def parse_decimal_number(text: Column, spark_type: DataType) -> Column:
     return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast(spark_type))
 
 
-_US_DATE_PARTS = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+_US_DATE_PARTS = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 
 
 def _iso_date(y: Column, m: Column, d: Column) -> Column:

@@ -30,8 +30,9 @@ def zone_path(root: str, product: str, zone: str, name: str) -> str:
 def checkpoint_base(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from the session. Where it is unset (a local session), one is set under the
-    session's warehouse folder so that lineage can still be cut with ``checkpoint()``.
+    Read from the session. Where it is unset, a local session gets one under its warehouse
+    folder, so that lineage can still be cut with ``checkpoint()``. On a cluster that folder
+    may be local to one machine, so there the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
@@ -39,6 +40,8 @@ def checkpoint_base(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
         return current
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     fallback = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tidelake_checkpoints"
     sc.setCheckpointDir(fallback)
     return fallback
@@ -71,8 +74,8 @@ def check_table_name(name: str) -> str:
 def write_parquet(df: DataFrame, path: str, *, partition_by: list[str] | None = None, dynamic: bool = False) -> None:
     """Replace the Parquet dataset at ``path`` (or, with ``dynamic``, only the partitions written)."""
     if partition_by:
-        # One task per partition value: each written partition gets one file, not one per task.
-        df = df.repartition(*partition_by)
+        # Few files for each partition value, while a large one is spread over several tasks.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component) for every node; ``nodes`` has ``id``, ``edges`` has ``src``, ``dst``."""
     sym = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     sym = sym.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = nodes.select("id").distinct().select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         nbr = (
             sym.join(labels.select(F.col("id").alias("dst"), F.col("label").alias("nl")), "dst")
             .groupBy(F.col("src").alias("id")).agg(F.min("nl").alias("nl"))
@@ -32,4 +32,3 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         labels = jump
         if changed == 0:
             return labels.select("id", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")

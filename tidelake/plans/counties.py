@@ -187,9 +187,9 @@ def state_reporting_completeness(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Share of each state's known counties that reported on each day.
 
     A county becomes known on its first report for that state; the running count of known
-    counties is a window over one row per state and date.
+    counties is a window over one row per state and date. Reports that name no state are left out.
     """
-    reports = county_reports(spark, sf_dir).select("state", "fips", "date")
+    reports = county_reports(spark, sf_dir).select("state", "fips", "date").where(F.col("state").isNotNull())
     reporting = reports.groupBy("state", "date").agg(F.count("*").alias("reporting"))
     first_seen = (
         reports.groupBy("state", "fips").agg(F.min("date").alias("date"))
