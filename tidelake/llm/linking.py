@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelake.llm.storage import stored
-from tidelake.operators.components import connected_components
 
 # Leaders of a bucket in each round after the first. More leaders make fewer rounds.
 LEADERS = 12
@@ -30,30 +29,54 @@ def shared_buckets(keys: DataFrame) -> DataFrame:
 def linked_classes(members: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """(id, label) for every id in ``members`` (bucket, id, leader); a class's label is its smallest id.
 
-    ``similar`` takes pairs (a, b) of ids and returns those that are similar.
+    ``similar`` takes pairs of ids (a, b, with further columns) and returns the rows of those that
+    are similar, as they are.
     """
-    ids = members.select("id").distinct()
-    pairs = members.where("id != leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
-    links = stored(similar(pairs), "links")
-    labels = _labels(ids, links)
+    labels = members.select("id").distinct().withColumn("label", F.col("id"))
+    labelled = members.select("bucket", "id", F.col("id").alias("label"))
+    pairs = members.where("id != leader").select(
+        F.col("leader").alias("a"), F.col("id").alias("b"), F.col("leader").alias("root_a"), F.col("id").alias("root_b")
+    ).distinct()
     turn = 0
     while True:
+        links = stored(similar(pairs).select("root_a", "root_b").distinct(), "links")
+        if not links.isEmpty():
+            roots = stored(_roots(links), "roots")
+            labels = stored(_follow(labels, "label", roots), "labels")
+            labelled = _follow(labelled, "label", roots)
+        elif turn:
+            return labels
         turn += 1
-        labelled = members.select("bucket", "id").join(labels, "id")
-        mixed = labelled.groupBy("bucket").agg(
+        several = labelled.groupBy("bucket").agg(
             F.min("label").alias("low"), F.max("label").alias("high"),
             F.array(*(F.min_by(F.struct("id", "label"), F.xxhash64("id", F.lit(turn * LEADERS + i))) for i in range(LEADERS))).alias("leaders"),
         ).where("low < high")
-        mixed = stored(mixed.select("bucket", F.explode(F.array_distinct("leaders")).alias("leader")), "leaders")
-        pairs = labelled.join(mixed, "bucket").where("label != leader.label")
-        pairs = pairs.select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).distinct()
-        more = stored(similar(pairs), "links")
-        if more.isEmpty():
-            return labels
-        links = links.unionByName(more)
-        labels = _labels(ids, links)
+        several = stored(several.select("bucket", F.array_distinct("leaders").alias("leaders")), "leaders")
+        # A bucket that is one class stays one, so only the others go on.
+        labelled = stored(labelled.join(several.select("bucket"), "bucket", "left_semi"), "mixed-buckets")
+        pairs = labelled.join(several, "bucket").select("id", "label", F.explode("leaders").alias("leader")).where("label != leader.label")
+        pairs = pairs.select(
+            F.col("leader.id").alias("a"), F.col("id").alias("b"), F.col("leader.label").alias("root_a"), F.col("label").alias("root_b")
+        ).distinct()
+
+
+def _follow(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    """``rows`` with the values of ``column`` replaced by their roots, where they have one."""
+    to = roots.select(F.col("id").alias(column), F.col("root").alias("_root"))
+    return rows.join(to, column, "left").withColumn(column, F.coalesce("_root", column)).select(*rows.columns)
 
 
-def _labels(ids: DataFrame, links: DataFrame) -> DataFrame:
-    found = connected_components(ids, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    return found.select("id", F.col("component").alias("label"))
+def _roots(links: DataFrame) -> DataFrame:
+    """(id, root) for every end of a link: the smallest id that links lead to.
+
+    Each round moves every end to its smallest neighbour and the links along with it. A link whose
+    ends meet is done, so the links soon run out.
+    """
+    links, roots = links.toDF("a", "b"), None
+    while True:
+        ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        step = stored(ends.groupBy(F.col("a").alias("id")).agg(F.least("id", F.min("b")).alias("root")), "steps")
+        roots = step if roots is None else _follow(roots, "root", step)
+        links = stored(_follow(_follow(links, "a", step), "b", step).where("a != b").distinct(), "open-links")
+        if links.isEmpty():
+            return roots

@@ -66,7 +66,7 @@ def duplicate_classes(docs: DataFrame, *, text: str = "text", doc_id: str = "doc
         first = texts.select(F.col("text_id").alias("a"), F.col("text").alias("text_a"))
         second = texts.select(F.col("text_id").alias("b"), F.col("text").alias("text_b"))
         both = pairs.join(first, "a").join(second, "b")
-        return both.where(overlap("text_a", "text_b") >= SIMILARITY).select("a", "b")
+        return both.where(overlap("text_a", "text_b") >= SIMILARITY).select(*pairs.columns)
 
     labels = linked_classes(members, similar).withColumnRenamed("id", "text_id")
     labelled = keyed.select("doc_id", "text_id").join(labels, "text_id", "left")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tidelake.llm.words import Words, grams, mix, slices
 
@@ -84,28 +85,35 @@ def _draw(owner: np.ndarray, hashes: np.ndarray, counts: np.ndarray, until: np.n
 
 
 def similarity(left: pa.Array, right: pa.Array) -> np.ndarray:
-    """Weighted Jaccard similarity of the shingles of each pair of texts; 0 where neither has a word."""
-    out = []
-    step = 200
-    for i in range(0, len(left), step):
-        sides = []
-        for column in (left, right):
-            at, owners, hashes = 0, [], []
-            for part in slices(column[i : i + step]):
-                owner, found = shingles_of(part)
-                owners.append(owner + at)
-                hashes.append(found)
-                at += part.texts
-            sides.append(multiset(np.concatenate(owners), np.concatenate(hashes)))
-        n = min(step, len(left) - i)
-        owner, hashes, counts = (np.concatenate(x) for x in zip(*sides))
-        order = np.lexsort((hashes, owner))
-        owner, hashes, counts = owner[order], hashes[order], counts[order]
-        same = np.flatnonzero((owner[1:] == owner[:-1]) & (hashes[1:] == hashes[:-1]))
-        shared = np.bincount(owner[same], np.minimum(counts[same], counts[same + 1]), n)
-        total = np.bincount(owner, counts, n)
-        out.append(shared / np.maximum(total - shared, 1))
-    return np.concatenate(out) if out else np.zeros(0)
+    """Weighted Jaccard similarity of the shingles of each pair of texts; 0 where neither has a word.
+
+    A text that occurs in several pairs is cut into shingles once.
+    """
+    n = len(left)
+    sides = [pc.fill_null(side.cast(pa.large_string()), "") for side in (left, right)]
+    coded = pa.concat_arrays(sides).dictionary_encode()
+    a, b = np.split(coded.indices.to_numpy(), [n])
+    texts, found = 0, [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+    for part in slices(coded.dictionary):
+        owner, hashes, counts = multiset(*shingles_of(part))
+        found.append((owner + texts, hashes, counts))
+        texts += part.texts
+    owner, hashes, counts = (np.concatenate(x) for x in zip(*found))
+    first = np.searchsorted(owner, np.arange(texts + 1))
+    total = np.bincount(owner, counts, texts)
+    known, shingle = np.unique(hashes, return_inverse=True)
+
+    shared = np.zeros(n)
+    here = np.zeros(len(known), dtype=np.int64)  # counts of the left text's shingles
+    order = np.argsort(a, kind="stable")
+    for mine in np.split(order, np.flatnonzero(np.diff(a[order])) + 1) if n else []:
+        own = slice(first[a[mine[0]]], first[a[mine[0]] + 1])
+        here[shingle[own]] = counts[own]
+        start, size = first[b[mine]], first[b[mine] + 1] - first[b[mine]]
+        at = np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
+        shared[mine] = np.bincount(np.repeat(np.arange(len(mine)), size), np.minimum(here[shingle[at]], counts[at]), len(mine))
+        here[shingle[own]] = 0
+    return shared / np.maximum(total[a] + total[b] - shared, 1)
 
 
 def signatures(texts: pa.Array, slots: int) -> np.ndarray:
