@@ -1,9 +1,10 @@
-"""Classes of similar items from candidate buckets, without comparing all pairs of a bucket.
+"""Classes of similar items from candidate buckets, without comparing all pairs of a large bucket.
 
 Every member of a bucket is compared with the bucket's leader, and items that prove similar
-join one class. Where a bucket still holds several classes, its members are compared with
-further leaders, drawn anew each time, until a round finds no more links. Work and output
-thus grow with the number of members, not with the square of a bucket's size.
+join one class. Where a bucket still holds several classes, a small one is then compared in
+full, once. Members of larger buckets are compared with further leaders, drawn anew each time,
+until a round finds no more links. Work and output thus grow with the number of members, not
+with the square of a bucket's size.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tidelake.llm.storage import stored
 
-# Leaders of a bucket in each round after the first. More leaders make fewer rounds.
+# Leaders of a bucket in each round after the first. More leaders make fewer rounds. A bucket of no more
+# members than that is compared in full, which takes no more comparisons.
 LEADERS = 12
 
 
@@ -40,22 +42,27 @@ def linked_classes(members: DataFrame, similar: Callable[[DataFrame], DataFrame]
     turn = 0
     while True:
         links = stored(similar(pairs).select("root_a", "root_b").distinct(), "links")
-        if not links.isEmpty():
+        found = not links.isEmpty()
+        if found:
             roots = stored(_roots(links), "roots")
             labels = stored(_follow(labels, "label", roots), "labels")
-            labelled = _follow(labelled, "label", roots)
-        elif turn:
+        if turn and (not found or labelled.isEmpty()):
             return labels
+        if found:
+            labelled = _follow(labelled, "label", roots)
         turn += 1
         several = labelled.groupBy("bucket").agg(
-            F.min("label").alias("low"), F.max("label").alias("high"),
+            F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("size"),
             F.array(*(F.min_by(F.struct("id", "label"), F.xxhash64("id", F.lit(turn * LEADERS + i))) for i in range(LEADERS))).alias("leaders"),
         ).where("low < high")
-        several = stored(several.select("bucket", F.array_distinct("leaders").alias("leaders")), "leaders")
-        # A bucket that is one class stays one, so only the others go on.
-        labelled = stored(labelled.join(several.select("bucket"), "bucket", "left_semi"), "mixed-buckets")
-        pairs = labelled.join(several, "bucket").select("id", "label", F.explode("leaders").alias("leader")).where("label != leader.label")
-        pairs = pairs.select(
+        several = stored(several.select("bucket", F.when(F.col("size") > LEADERS, F.array_distinct("leaders")).alias("leaders")), "leaders")
+        small, large = several.where("leaders is null").select("bucket"), several.where("leaders is not null")
+        few = labelled.join(small, "bucket", "left_semi")
+        within = few.join(few.select("bucket", F.struct("id", "label").alias("leader")), "bucket").where("id > leader.id")
+        # A bucket that is one class stays one, and a small one is settled now, so only the others go on.
+        labelled = stored(labelled.join(large.select("bucket"), "bucket", "left_semi"), "mixed-buckets")
+        led = labelled.join(large, "bucket").select("bucket", "id", "label", F.explode("leaders").alias("leader"))
+        pairs = within.unionByName(led).where("label != leader.label").select(
             F.col("leader.id").alias("a"), F.col("id").alias("b"), F.col("leader.label").alias("root_a"), F.col("label").alias("root_b")
         ).distinct()
 
