@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tidelake.llm import (
-    decontamination, fingerprints, language_id, line_dedup, lm_scoring, mixing, near_duplicates, personal_data, secret_scan,
+    decontamination, fingerprints, language_id, line_dedup, linking, lm_scoring, mixing, near_duplicates, personal_data, secret_scan,
     sharding, shingles,
 )
 
@@ -84,6 +84,22 @@ def test_near_duplicates_share_a_class(documents, nothing):
     assert near_duplicates.duplicate_classes(nothing).count() == 0
 
 
+def test_linking_loses_no_link_of_a_small_bucket(spark):
+    draw = random.Random(4)
+    buckets = [draw.sample(range(80), draw.randint(2, linking.LEADERS)) for _ in range(40)]
+    links = {(a, b) for ids in buckets for a in ids for b in ids if a < b and draw.random() < 0.06}
+    buckets.append(list(range(100, 160)))  # a large bucket of two classes, each alike throughout
+    links |= {(a, b) for a in buckets[-1] for b in buckets[-1] if a < b and a % 2 == b % 2}
+    label = {i: i for ids in buckets for i in ids}
+    for _ in label:
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
+    known = spark.createDataFrame([pair for a, b in links for pair in ((a, b), (b, a))], "a bigint, b bigint")
+    keys = spark.createDataFrame([(n, i) for n, ids in enumerate(buckets) for i in ids], "bucket bigint, id bigint")
+    found = linking.linked_classes(linking.shared_buckets(keys), lambda pairs: pairs.join(known, ["a", "b"], "left_semi"))
+    assert {r["id"]: r["label"] for r in found.collect()} == label
+
+
 def test_secrets_need_the_right_structure():
     # All values are made up for the test; the key is a nest of DER lengths around zeros.
     import base64

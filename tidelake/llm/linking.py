@@ -39,17 +39,20 @@ def linked_classes(members: DataFrame, similar: Callable[[DataFrame], DataFrame]
     pairs = members.where("id != leader").select(
         F.col("leader").alias("a"), F.col("id").alias("b"), F.col("leader").alias("root_a"), F.col("id").alias("root_b")
     ).distinct()
-    turn = 0
+    turn, open_links = 0, None
     while True:
-        links = stored(similar(pairs).select("root_a", "root_b").distinct(), "links")
-        found = not links.isEmpty()
-        if found:
-            roots = stored(_roots(links), "roots")
+        links = similar(pairs).select("root_a", "root_b")
+        links = stored((links.unionByName(open_links) if open_links else links).distinct(), "links")
+        if not links.isEmpty():
+            # Every end of a link moves to its smallest neighbour, and the links along with it. A link whose
+            # ends meet is done; the others join those of the next round.
+            ends = links.toDF("id", "to").unionByName(links.toDF("to", "id"))
+            roots = stored(ends.groupBy("id").agg(F.least("id", F.min("to")).alias("root")), "roots")
+            open_links = _follow(_follow(links, "root_a", roots), "root_b", roots).where("root_a != root_b")
             labels = stored(_follow(labels, "label", roots), "labels")
-        if turn and (not found or labelled.isEmpty()):
-            return labels
-        if found:
             labelled = _follow(labelled, "label", roots)
+        elif turn:
+            return labels
         turn += 1
         several = labelled.groupBy("bucket").agg(
             F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("size"),
@@ -71,19 +74,3 @@ def _follow(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     """``rows`` with the values of ``column`` replaced by their roots, where they have one."""
     to = roots.select(F.col("id").alias(column), F.col("root").alias("_root"))
     return rows.join(to, column, "left").withColumn(column, F.coalesce("_root", column)).select(*rows.columns)
-
-
-def _roots(links: DataFrame) -> DataFrame:
-    """(id, root) for every end of a link: the smallest id that links lead to.
-
-    Each round moves every end to its smallest neighbour and the links along with it. A link whose
-    ends meet is done, so the links soon run out.
-    """
-    links, roots = links.toDF("a", "b"), None
-    while True:
-        ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        step = stored(ends.groupBy(F.col("a").alias("id")).agg(F.least("id", F.min("b")).alias("root")), "steps")
-        roots = step if roots is None else _follow(roots, "root", step)
-        links = stored(_follow(_follow(links, "a", step), "b", step).where("a != b").distinct(), "open-links")
-        if links.isEmpty():
-            return roots
