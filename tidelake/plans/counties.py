@@ -20,7 +20,7 @@ from tidelake.operators.series import (
     week_start,
     with_deltas,
 )
-from tidelake.plans.reports import county_place_rows, county_reports, county_rows, county_state
+from tidelake.plans.reports import county_place_rows, county_reports, county_rows
 
 
 def daily_new_cases(reports: DataFrame) -> DataFrame:
@@ -29,6 +29,16 @@ def daily_new_cases(reports: DataFrame) -> DataFrame:
     return out.select("fips", "date", "cases", "deaths", "new_cases", "new_deaths")
 
 
+def daily_new_cases_by_state(reports: DataFrame) -> DataFrame:
+    """Daily new cases and deaths per fips, with the state written on the county's latest report.
+
+    The window lies over the partitioning that the reports already have, so nothing is read or shuffled again.
+    """
+    located = reports.withColumn("state", F.max_by("state", "date").over(Window.partitionBy("fips")))
+    out = with_deltas(located, ["fips"], "date", {"new_cases": "cases", "new_deaths": "deaths"})
+    return out.select("state", "fips", "date", "new_cases", "new_deaths")
+
+
 def county_daily_new_cases(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily new cases and deaths per county after removing repeated and superseded lines."""
     return daily_new_cases(county_reports(spark, sf_dir))
@@ -190,31 +200,24 @@ def state_reporting_completeness(spark: SparkSession, sf_dir: str) -> DataFrame:
     counties is a window over one row per state and date. Reports that name no state are left out.
     """
     reports = county_reports(spark, sf_dir).select("state", "fips", "date").where(F.col("state").isNotNull())
-    reporting = reports.groupBy("state", "date").agg(F.count("*").alias("reporting"))
-    first_seen = (
-        reports.groupBy("state", "fips").agg(F.min("date").alias("date"))
-        .groupBy("state", "date").agg(F.count("*").alias("new_known"))
+    first = F.min("date").over(Window.partitionBy("fips", "state"))
+    days = reports.withColumn("_new", (F.col("date") == first).cast("bigint")).groupBy("state", "date").agg(
+        F.count("*").alias("reporting"), F.sum("_new").alias("_new_known")
     )
-    w = Window.partitionBy("state").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    joined = reporting.join(first_seen, ["state", "date"], "left")
-    known = F.sum(F.coalesce(F.col("new_known"), F.lit(0))).over(w)
-    return joined.select("state", "date", "reporting", known.alias("known")).select(
+    known = F.sum("_new_known").over(Window.partitionBy("state").orderBy("date").rowsBetween(Window.unboundedPreceding, 0))
+    return days.select("state", "date", "reporting", known.alias("known")).select(
         "state", "date", "reporting", "known", (F.col("reporting") / F.col("known")).alias("share")
     )
 
 
-def county_weekly_with_state(spark: SparkSession, sf_dir: str) -> DataFrame:
-    reports = county_reports(spark, sf_dir)
-    weekly = weekly_totals(daily_new_cases(reports))
-    return weekly.join(county_state(reports), "fips")
-
-
 def top_counties_per_state_week(spark: SparkSession, sf_dir: str, top: int = 5) -> DataFrame:
     """The counties with the most new cases in each state and week.
 
     ``row_number() <= top`` lets Spark keep a partial top-k per partition before the shuffle.
     """
-    weekly = county_weekly_with_state(spark, sf_dir).where(F.col("new_cases").isNotNull())
+    daily = daily_new_cases_by_state(county_reports(spark, sf_dir)).withColumn("week_start", week_start(F.col("date")))
+    weekly = daily.groupBy("fips", "state", "week_start").agg(sum_or_null(F.col("new_cases")).alias("new_cases"))
+    weekly = weekly.where(F.col("new_cases").isNotNull())
     w = Window.partitionBy("state", "week_start").orderBy(F.col("new_cases").desc(), F.col("fips").asc())
     return (
         weekly.select("state", "week_start", "fips", "new_cases", F.row_number().over(w).alias("rank"))
@@ -225,9 +228,7 @@ def top_counties_per_state_week(spark: SparkSession, sf_dir: str, top: int = 5)
 
 def state_month_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monthly new cases and deaths by state with state subtotals and a grand total."""
-    reports = county_reports(spark, sf_dir)
-    daily = daily_new_cases(reports).join(county_state(reports), "fips")
-    daily = daily.withColumn("month", month_start(F.col("date")))
+    daily = daily_new_cases_by_state(county_reports(spark, sf_dir)).withColumn("month", month_start(F.col("date")))
     rolled = daily.rollup("state", "month").agg(
         sum_or_null(F.col("new_cases")).alias("new_cases"),
         sum_or_null(F.col("new_deaths")).alias("new_deaths"),
@@ -252,8 +253,7 @@ def approx_new_case_quantiles_per_state(spark: SparkSession, sf_dir: str, accura
     ``percentile_approx`` merges per-partition sketches, so a large state never gathers its
     values in one place; rank error is at most 1/accuracy of n.
     """
-    reports = county_reports(spark, sf_dir)
-    daily = daily_new_cases(reports).where(F.col("new_cases").isNotNull()).join(county_state(reports), "fips")
+    daily = daily_new_cases_by_state(county_reports(spark, sf_dir)).where(F.col("new_cases").isNotNull())
     q = F.percentile_approx("new_cases", [0.5, 0.9, 0.99], accuracy)
     return daily.groupBy("state").agg(F.count("*").alias("n"), q.alias("_q")).select(
         "state", "n",

@@ -40,11 +40,6 @@ def county_place_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return latest_per_key(rows, ["fips", "_state_key", "date"]).drop("_state_key")
 
 
-def county_state(reports: DataFrame) -> DataFrame:
-    """fips → the state written on its report with the latest date."""
-    return reports.groupBy("fips").agg(F.max_by("state", "date").alias("state"))
-
-
 def state_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
     rows = valid_feed_rows(spark, sf_dir, STATES).where(F.col("date").isNotNull() & F.col("state").isNotNull())
     return latest_per_key(rows, ["state", "date"])
