@@ -172,10 +172,12 @@ def county_anomaly_scores(spark: SparkSession, sf_dir: str, days: int = 28, min_
 def county_identity_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """County codes reported under more than one county name or state."""
     rows = county_rows(spark, sf_dir).where(F.col("fips").isNotNull())
-    agg = rows.groupBy("fips").agg(
+    # Counted by name first: two distinct counts multiply the rows that they get.
+    named = rows.groupBy("fips", "country", "state").agg(F.count("*").alias("rows"))
+    agg = named.groupBy("fips").agg(
         F.count_distinct("country").alias("names"),
         F.count_distinct("state").alias("states"),
-        F.count("*").alias("rows"),
+        F.sum("rows").alias("rows"),
     )
     return agg.where((F.col("names") > 1) | (F.col("states") > 1))
 
