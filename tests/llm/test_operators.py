@@ -114,6 +114,25 @@ def test_secrets_need_the_right_structure():
     assert secret_scan.find_spans(None) == [] and len(secret_scan.find_spans(text)) == 5
 
 
+def test_keys_are_found_in_the_layouts_of_configuration_files():
+    # Made-up keys: nests of DER lengths around a repeated pattern.
+    import base64
+
+    inner = b"\x02\x01\x00" + b"\x02\x78" + bytes(range(1, 121)) + b"\x02\x03\x01\x00\x01"
+    key = b"\x30\x81" + bytes([len(inner)]) + inner
+    code = base64.b64encode(key).decode()
+    lines = [code[i : i + 64] for i in range(0, len(code), 64)]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    escaped, indented = "\\n".join(lines), "\n    ".join(lines)
+    for text, found in (
+        (f'{{"private_key": "{begin}\\n{escaped}\\n{end}\\n"}}', escaped),
+        (f"tls:\n  key: |\n    {begin}\n    {indented}\n    {end}\n", indented),
+        (f"seed {key.hex().upper()}\nbecause it is", key.hex().upper()),
+        (f"{'Q' * 64}\n{code}\nand", code),
+    ):
+        assert [text[a:b] for kind, a, b in secret_scan.find_spans(text) if kind == "key"] == [found]
+
+
 def test_personal_data_is_confirmed_by_checksums(spark):
     # Made-up data: test numbers that only satisfy the checksums.
     text = "é mail a.b@c.example.org, card 4111 1111 1111 1111 or 4111 1111 1111 1112, ip 10.0.0.1 or 10.0.0.256, call +49 (30) 123456, bank GB82 WEST 1234 5698 7654 32"

@@ -9,9 +9,9 @@ is a JSON object that names an algorithm.
 from __future__ import annotations
 
 import base64
-import binascii
 import json
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +23,11 @@ KINDS = ("assign", "access", "hex", "key", "token")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-# Base64 or hex of 40 characters or more, with the lines that may follow.
-ENCODED = re.compile(r"[A-Za-z0-9+/]{40,}+(?:\r?\n[A-Za-z0-9+/]++)*+={0,2}")
+# A line break with the spaces around it; JSON and source code write the break as an escape.
+BREAK = re.compile(r"[\x20\t]*+(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*+")
+# Hex or base64 of 40 characters or more, with the lines that may follow. An escape right before is left out.
+HEX_LINES = re.compile(rf"(?:\\[nrt])?([0-9A-Fa-f]{{40,}}+(?:{BREAK.pattern}[0-9A-Fa-f]++)*+)")
+BASE64_LINES = re.compile(rf"(?:\\[nrt])?([A-Za-z0-9+/]{{40,}}+(?:{BREAK.pattern}[A-Za-z0-9+/]++)*+={{0,2}})")
 TOKEN = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]*+")
 
 _OPENSSH = b"openssh-key-v1\0"
@@ -74,25 +77,45 @@ def key_size(data: bytes) -> int:
     return top[2] if known else 0
 
 
-def _encoded_key(text: str) -> int:
-    """Characters of ``text`` that encode a key; 0 if it encodes none."""
-    plain = re.sub(r"\s", "", text)
-    for decode, chars, group in ((bytes.fromhex, 2, 1), (lambda x: base64.b64decode(x + "=" * (-len(x) % 4)), 4, 3)):
-        body = plain if chars == 2 else plain.rstrip("=")
-        body = body[: len(body) - len(body) % 2] if chars == 2 else body[: len(body) - (len(body) % 4 == 1)]
-        try:
-            size = key_size(decode(body))
-        except (ValueError, binascii.Error):
-            continue
-        if size:
-            need = -(-size // group) * chars
-            seen = 0
-            for i, c in enumerate(text):
-                seen += not c.isspace()
-                if seen == need:
-                    return i + 1
-            return len(text)
-    return 0
+def _encoded_size(code: str, at: int, chars: int, group: int) -> int:
+    """Characters from ``at`` on that encode a key; 0 if they encode none.
+
+    ``chars`` characters stand for ``group`` bytes: 2 for 1 in hex, 4 for 3 in base64.
+    """
+
+    def decode(part: str) -> bytes:
+        part = part.rstrip("=")
+        part = part[: len(part) - (len(part) % 2 if chars == 2 else len(part) % 4 == 1)]
+        return bytes.fromhex(part) if chars == 2 else base64.b64decode(part + "=" * (-len(part) % 4))
+
+    head = decode(code[at : at + 24])
+    if head[:1] == b"\x30":
+        top = _der(head, 0, len(code))
+        code = code[at : at + -(-top[2] // group) * chars] if top else ""
+    elif head.startswith(_OPENSSH):
+        code = code[at:]
+    else:
+        return 0
+    return min(-(-key_size(decode(code)) // group) * chars, len(code))
+
+
+def _encoded_keys(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every key in hex or base64. It may begin on any line of a run."""
+    for pattern, chars, group in ((HEX_LINES, 2, 1), (BASE64_LINES, 4, 3)):
+        for run in pattern.finditer(text):
+            breaks = [m.span() for m in BREAK.finditer(text, *run.span(1))]
+            lines = list(zip([run.start(1)] + [b for _, b in breaks], [a for a, _ in breaks] + [run.end(1)]))
+            code = "".join(text[a:b] for a, b in lines)
+            at = left = 0  # characters of the code before this line, and those of a key still to come
+            for start, end in lines:
+                if not left and (left := _encoded_size(code, at, chars, group)):
+                    first = start
+                at += end - start
+                if left:
+                    last = start + min(left, end - start)
+                    left -= last - start
+                    if not left:
+                        yield first, last
 
 
 def _signed_token(text: str) -> bool:
@@ -110,7 +133,7 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
     spans = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
     spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
-    spans += [("key", m.start(), m.start() + n) for m in ENCODED.finditer(text) if (n := _encoded_key(m[0]))]
+    spans += [("key", *span) for span in _encoded_keys(text)]
     spans += [("token", *m.span()) for m in TOKEN.finditer(text) if _signed_token(m[0])]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
