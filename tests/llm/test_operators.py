@@ -182,6 +182,14 @@ def test_fingerprints_estimate_similarity(spark, documents):
     assert odd[1] == odd[2] and odd[4] == odd[5] == []
 
 
+def test_fingerprints_weigh_a_word_that_dominates_both_texts(spark):
+    text = lambda i, side: f"common{i} " * 100 + " ".join(f"{side}{i}x{j}" for j in range(50))
+    df = spark.createDataFrame([(i, text(i, "a"), text(i, "b")) for i in range(60)], "id int, a string, b string")
+    both = [fingerprints.fingerprint_texts(df, ["id"], text=c).withColumnRenamed("samples", c) for c in "ab"]
+    near = both[0].join(both[1], "id").agg(F.avg(fingerprints.likeness(F.col("a"), F.col("b")))).first()[0]
+    assert near == pytest.approx(0.5, abs=0.04)
+
+
 def test_one_line_of_each_component_stays(spark):
     line = " ".join(f"word{i}" for i in range(40))
     docs = spark.createDataFrame(
