@@ -225,6 +225,11 @@ def test_language_model_prefers_text_like_its_corpus(spark, documents):
     assert odd[4]["words"] == 0 and odd[4]["mean"] is None and odd[7]["words"] == 10_000
 
 
+def test_every_word_trains_the_language_model():
+    codes = pa.array([b"\1\2\3\0\0", b"\4\0\0", b"\0\0", b"\5\6\0\0"], pa.binary())
+    assert lm_scoring.train(lm_scoring.Network.fresh(), [codes, codes[1:2]])[1] == 7
+
+
 def test_stages_keep_the_columns_of_documents(spark, documents, tmp_path):
     spark.createDataFrame([(1, " ".join(f"x{i}" for i in range(20)))], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     documents.withColumn("n_chars", F.length("text")).drop("_key").write.parquet(f"{tmp_path}/documents.parquet")

@@ -26,8 +26,6 @@ CLASSES = 128
 FREQUENT = 95
 HIDDEN = 16
 OFFSETS = (-2, -1, 1, 2)
-# In one round of training one word in so many is predicted, in every document; scoring predicts all.
-STRIDE = 8
 ROUNDS = 2
 _BATCH = 1024
 _RATE = 0.05
@@ -81,14 +79,14 @@ def _padded(codes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.r_[np.zeros(2, np.uint8), data], offsets - offsets[0] + 2
 
 
-def train(network: Network, batches: Iterable[pa.Array], start: int) -> tuple[Network, int]:
-    """The network after one pass with adaptive gradient steps, and the number of words it predicted."""
+def train(network: Network, batches: Iterable[pa.Array]) -> tuple[Network, int]:
+    """The network after predicting every word once, with adaptive gradient steps, and the number of words."""
     net = Network.of(network.flat().copy())
     squares = [np.full(x.shape, 1e-4, dtype=np.float32) for x in (net.inputs, net.outputs)]
     seen = 0
     for codes in batches:
         data, _ = _padded(codes)
-        chosen = np.flatnonzero(data)[start::STRIDE]
+        chosen = np.flatnonzero(data)
         for i in range(0, len(chosen), _BATCH):
             at = chosen[i : i + _BATCH]
             context = [data[at + offset] for offset in OFFSETS]
@@ -150,10 +148,10 @@ def _frequent_words(docs: DataFrame, text: str) -> np.ndarray:
 def fit(encoded: DataFrame) -> Network:
     """A network trained on every text of a one-column frame of codes, in ``ROUNDS`` rounds of averaging."""
     network = Network.fresh()
-    for turn in range(ROUNDS):
+    for _ in range(ROUNDS):
 
-        def learn(batches: Iterator[pa.RecordBatch], before: Network = network, turn: int = turn) -> Iterator[pa.RecordBatch]:
-            after, seen = train(before, (batch.column(0) for batch in batches), turn * STRIDE // ROUNDS)
+        def learn(batches: Iterator[pa.RecordBatch], before: Network = network) -> Iterator[pa.RecordBatch]:
+            after, seen = train(before, (batch.column(0) for batch in batches))
             if seen:
                 values = np.r_[after.flat().astype(np.float64) * seen, float(seen)]
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values)], ["place", "value"])
