@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tidelake.llm import (
     decontamination, fingerprints, language_id, line_dedup, linking, lm_scoring, mixing, near_duplicates, personal_data, secret_scan,
-    sharding, shingles,
+    sharding, shingles, words,
 )
 
 WORDS = [f"w{i}" for i in range(60)]
@@ -230,6 +230,16 @@ def test_every_word_trains_the_language_model():
     assert lm_scoring.train(lm_scoring.Network.fresh(), [codes, codes[1:2]])[1] == 7
 
 
+def test_words_of_one_class_score_by_their_own_counts(spark):
+    # Made-up words; the two compared ones share a class and have the same neighbours.
+    shared = lambda word: int(next(words.slices(pa.array([word]))).hashes[0]) % 32
+    seldom = next(w for w in (f"seldom{i}" for i in range(10_000)) if shared(w) == shared("often"))
+    texts = [" ".join(f"filler{i}" for i in range(95))] * 30 + ["often"] * 20 + [seldom]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    score = {r["doc_id"]: r["lm"]["log_likelihood"] for r in lm_scoring.score_documents(docs).collect()}
+    assert score[30] - score[50] == pytest.approx(np.log(20), abs=1e-3)
+
+
 def test_stages_keep_the_columns_of_documents(spark, documents, tmp_path):
     spark.createDataFrame([(1, " ".join(f"x{i}" for i in range(20)))], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     documents.withColumn("n_chars", F.length("text")).drop("_key").write.parquet(f"{tmp_path}/documents.parquet")

@@ -1,8 +1,9 @@
 """Masked pseudo-likelihood of documents under a small network trained on the corpus.
 
 Each word is masked in turn and predicted from the two words on either side; the sum of the
-log-probabilities scores the document. The most frequent words stand for themselves, all
-others share classes by hash, so the network stays small for any vocabulary.
+log-probabilities scores the document. The vocabulary holds every word of the corpus with its
+count. The network predicts a word's class: the most frequent words have one each, all others
+share classes by hash. A word's share of its class, by count, makes that its own probability.
 
 Training covers every document: each partition trains a copy of the network on its own texts,
 and the copies are averaged by the number of words seen, in a grouped aggregation.
@@ -21,9 +22,11 @@ from pyspark.sql import functions as F
 from tidelake.llm.storage import free_name, stored
 from tidelake.llm.words import slices
 
-# Class 0 stands for the text's edge; the most frequent words follow, then the shared classes.
+# Class 0 stands for the text's edge; the most frequent words follow, then the shared classes. Those are a
+# power of two, so that signed and unsigned hashes have the same remainder.
 CLASSES = 128
 FREQUENT = 95
+SHARED = CLASSES - FREQUENT - 1
 HIDDEN = 16
 OFFSETS = (-2, -1, 1, 2)
 ROUNDS = 2
@@ -56,19 +59,23 @@ class Network:
 
 
 def encode(texts: pa.Array, frequent: np.ndarray) -> pa.Array:
-    """Each text as one byte a word, its class, with two edges at the end.
+    """Each text as ``codes``, one byte a word, its class, with two edges at the end, and ``others``, the words in shared classes.
 
     ``frequent`` holds the hashes of the words with a class of their own, sorted.
     """
-    codes = []
+    codes, others, ends = [], [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
     for part in slices(texts):
-        classes = 1 + FREQUENT + part.hashes % np.uint64(CLASSES - FREQUENT - 1)
+        classes = 1 + FREQUENT + part.hashes % np.uint64(SHARED)
         if len(frequent):
             at = np.minimum(np.searchsorted(frequent, part.hashes), len(frequent) - 1)
             classes = np.where(frequent[at] == part.hashes, at + 1, classes)
         data = classes.astype(np.uint8).tobytes()
         codes += [data[i:j] + b"\0\0" for i, j in zip(part.first[:-1].tolist(), part.first[1:].tolist())]
-    return pa.array(codes, pa.binary())
+        shared = classes > FREQUENT
+        others.append(part.hashes[shared].view(np.int64))
+        ends.append(ends[-1][-1] + np.r_[0, np.cumsum(shared)][part.first[1:]])
+    places = pa.array(np.concatenate(ends), pa.int32())
+    return pa.StructArray.from_arrays([pa.array(codes, pa.binary()), pa.ListArray.from_arrays(places, np.concatenate(others))], ["codes", "others"])
 
 
 def _padded(codes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -131,8 +138,8 @@ def log_likelihood(network: Network, codes: pa.Array) -> np.ndarray:
     return np.diff(np.r_[0.0, np.cumsum(each)][begins])
 
 
-def _frequent_words(docs: DataFrame, text: str) -> np.ndarray:
-    """Hashes of the most frequent words of all documents, sorted."""
+def vocabulary(docs: DataFrame, text: str) -> DataFrame:
+    """(word, n): the hash of every word of all documents, and how often it occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,9 +147,16 @@ def _frequent_words(docs: DataFrame, text: str) -> np.ndarray:
                 words, n = np.unique(part.hashes, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n.astype(np.int64))], ["word", "n"])
 
-    counts = docs.select(F.col(text).cast("string")).mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
-    return np.sort(np.array([r["word"] for r in top], dtype=np.int64).view(np.uint64))
+    counts = docs.select(F.col(text).cast("string")).mapInArrow(count, "word bigint, n bigint")
+    return stored(counts.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
+
+
+def _shares(words: DataFrame, frequent: list[int]) -> DataFrame:
+    """(word, share): log of each word's part in the occurrences of its class, for words in shared classes."""
+    others = words.where(~F.col("word").isin(frequent)).withColumn("class", F.pmod("word", F.lit(SHARED)))
+    totals = {r["class"]: r["n"] for r in others.groupBy("class").agg(F.sum("n").alias("n")).collect()}
+    total = F.element_at(F.array(*(F.lit(totals.get(i, 1)) for i in range(SHARED))), F.col("class").cast("int") + 1)
+    return others.select("word", F.ln(F.col("n") / total).alias("share"))
 
 
 def fit(encoded: DataFrame) -> Network:
@@ -173,25 +187,33 @@ def score_documents(docs: DataFrame, *, text: str = "text", into: str = "lm", ke
     ``into`` is replaced.
     """
     keep = [c for c in (docs.columns if keep is None else keep) if c != into]
-    frequent = _frequent_words(docs, text)
-    codes = free_name(docs, "codes")
+    words = vocabulary(docs, text)
+    top = [r["word"] for r in words.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
+    frequent = np.sort(np.array(top, dtype=np.int64).view(np.uint64))
+    coded, row, part = (free_name(docs, name) for name in ("coded", "row", "part"))
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf("struct<codes:binary,others:array<bigint>>")
     def classes(texts: pa.Array) -> pa.Array:
         return encode(texts, frequent)
 
-    # A tenth of the texts' size; training and scoring read this and not the texts.
-    encoded = stored(docs.withColumn(codes, classes(F.col(text).cast("string"))).select(*keep, codes), "word-classes")
-    network = fit(encoded.select(codes))
+    # Training and scoring read this and not the texts.
+    encoded = docs.withColumn(coded, classes(F.col(text).cast("string"))).withColumn(row, F.monotonically_increasing_id())
+    encoded = stored(encoded.select(*keep, row, coded), "word-classes")
+    network = fit(encoded.select(f"{coded}.codes"))
+
+    # The most frequent words are alone in their classes, so no word weighs heavily in this join.
+    others = encoded.select(F.col(row).alias("row"), F.explode(f"{coded}.others").alias("word"))
+    within = others.join(_shares(words, top), "word").groupBy(F.col("row").alias(row)).agg(F.sum("share").alias(part))
     kind = pa.struct([("words", pa.int64()), ("log_likelihood", pa.float64()), ("mean", pa.float64())])
 
     @F.arrow_udf("struct<words:bigint,log_likelihood:double,mean:double>")
-    def score(coded: pa.Array) -> pa.Array:
-        sums = log_likelihood(network, coded).tolist()
-        sizes = [len(x.as_py()) - 2 for x in coded]
+    def score(codes: pa.Array, within: pa.Array) -> pa.Array:
+        sums = (log_likelihood(network, codes) + within.to_numpy(zero_copy_only=False)).tolist()
+        sizes = [len(x.as_py()) - 2 for x in codes]
         return pa.array([{"words": n, "log_likelihood": s, "mean": s / n if n else None} for n, s in zip(sizes, sums)], kind)
 
-    return encoded.select(*keep, score(F.col(codes)).alias(into))
+    scored = encoded.select(*keep, row, F.col(f"{coded}.codes").alias(coded)).join(within, row, "left")
+    return scored.select(*keep, score(F.col(coded), F.coalesce(part, F.lit(0.0))).alias(into))
 
 
 def document_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
