@@ -100,6 +100,24 @@ def test_linking_loses_no_link_of_a_small_bucket(spark):
     assert {r["id"]: r["label"] for r in found.collect()} == label
 
 
+def test_a_pair_beside_a_dominant_class_is_linked(spark):
+    # Made-up texts on one template: 600 near copies, and two others that are alike.
+    near = [" ".join(f"a{j}" if j != i % 90 else f"b{i}" for j in range(200)) for i in range(600)]
+    other = [" ".join(f"c{j}" for j in range(200)) + end for end in (" x", " y")]
+    texts = spark.createDataFrame(list(enumerate(near + other)), "id bigint, text string")
+    cut = F.arrow_udf(shingles.elements, "array<bigint>")
+    sets = texts.select("id", cut("text").alias("elements")).localCheckpoint()
+
+    def similar(pairs):
+        both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+        shared = F.size(F.array_intersect("x", "y"))
+        return both.where(shared / (F.size("x") + F.size("y") - shared) >= 0.8).select(*pairs.columns)
+
+    keys = texts.select(F.lit(1).alias("bucket"), "id")
+    found = linking.linked_classes(linking.shared_buckets(keys), similar, lambda ids: sets.join(ids, "id", "left_semi"), 0.8)
+    assert {r["id"]: r["label"] for r in found.collect()} == {i: 0 if i < 600 else 600 for i in range(602)}
+
+
 def test_secrets_need_the_right_structure():
     # All values are made up for the test; the key is a nest of DER lengths around zeros.
     import base64

@@ -3,8 +3,9 @@
 Every member of a bucket is compared with the bucket's leader, and items that prove similar
 join one class. Where a bucket still holds several classes, a small one is then compared in
 full, once. Members of larger buckets are compared with further leaders, drawn anew each time,
-until a round finds no more links. Work and output thus grow with the number of members, not
-with the square of a bucket's size.
+until a round finds no more links. That joins the large classes without comparing all pairs.
+What is left of mixed buckets is then settled exactly: two similar sets share one of their
+rarest elements, so members of different classes that do are compared.
 """
 
 from __future__ import annotations
@@ -28,11 +29,16 @@ def shared_buckets(keys: DataFrame) -> DataFrame:
     return stored(keys.join(several, "bucket").distinct(), "bucket-members")
 
 
-def linked_classes(members: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked_classes(
+    members: DataFrame, similar: Callable[[DataFrame], DataFrame],
+    elements: Callable[[DataFrame], DataFrame] | None = None, least: float = 1.0,
+) -> DataFrame:
     """(id, label) for every id in ``members`` (bucket, id, leader); a class's label is its smallest id.
 
     ``similar`` takes pairs of ids (a, b, with further columns) and returns the rows of those that
-    are similar, as they are.
+    are similar, as they are. ``elements`` takes ids (id) and returns the set behind each (id, elements);
+    similar ones have a Jaccard similarity of at least ``least``. Without it, a link in a large
+    bucket can be missed.
     """
     labels = members.select("id").distinct().withColumn("label", F.col("id"))
     labelled = members.select("bucket", "id", F.col("id").alias("label"))
@@ -51,8 +57,12 @@ def linked_classes(members: DataFrame, similar: Callable[[DataFrame], DataFrame]
             open_links = _follow(_follow(links, "root_a", roots), "root_b", roots).where("root_a != root_b")
             labels = stored(_follow(labels, "label", roots), "labels")
             labelled = _follow(labelled, "label", roots)
-        elif turn:
+        elif turn and (elements is None or labelled.isEmpty()):
             return labels
+        elif turn:
+            pairs = _sharing_rare_elements(labelled.select("id", "label").distinct(), elements, least)
+            labelled = labelled.limit(0)  # nothing is left to compare, only links to follow
+            continue
         turn += 1
         several = labelled.groupBy("bucket").agg(
             F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("size"),
@@ -70,6 +80,29 @@ def linked_classes(members: DataFrame, similar: Callable[[DataFrame], DataFrame]
         ).distinct()
 
 
+def _sharing_rare_elements(items: DataFrame, elements: Callable[[DataFrame], DataFrame], least: float) -> DataFrame:
+    """Pairs of items of different classes (a, b, root_a, root_b), with all that have a similarity of ``least`` or more.
+
+    Sets of that similarity share one of their first n - ceil(least * n) + 1 elements, in any order common
+    to all sets. Rare elements come first, which makes the fewest pairs.
+    """
+    items = stored(items, "unsettled")
+    sets = stored(elements(items.select("id")).select("id", F.explode("elements").alias("element")), "unsettled-elements")
+    counts = sets.groupBy("element").agg(F.count(F.lit(1)).alias("n"))
+    ordered = sets.join(counts, "element").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("n", "element"))).alias("all"))
+    size = F.size("all")
+    first = F.slice("all", F.lit(1), (size - F.ceil(size * least - 1e-6) + 1).cast("int"))
+    rare = ordered.select("id", size.alias("size"), F.explode(first).alias("one")).select("id", "size", "one.element")
+    rare = stored(rare.join(items, "id"), "rare-elements")
+    # Classes are paired first, so that members of one class never meet.
+    classes = rare.select("element", "label").distinct()
+    met = classes.toDF("element", "root_a").join(classes.toDF("element", "root_b"), "element").where("root_a < root_b")
+    side = lambda x: rare.select("element", F.col("label").alias(f"root_{x}"), F.col("id").alias(x), F.col("size").alias(f"size_{x}"))
+    both = met.join(side("a"), ["element", "root_a"]).join(side("b"), ["element", "root_b"])
+    alike = F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * least - 1e-6
+    return both.where(alike).select("a", "b", "root_a", "root_b").distinct()
+
+
 def _follow(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     """``rows`` with the values of ``column`` replaced by their roots, where they have one."""
     to = roots.select(F.col("id").alias(column), F.col("root").alias("_root"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelake.llm.linking import linked_classes, shared_buckets
-from tidelake.llm.shingles import signatures, similarity
+from tidelake.llm.shingles import elements, signatures, similarity
 from tidelake.llm.storage import free_name, stored
 from tidelake.llm.words import mix
 
@@ -68,7 +68,14 @@ def duplicate_classes(docs: DataFrame, *, text: str = "text", doc_id: str = "doc
         both = pairs.join(first, "a").join(second, "b")
         return both.where(overlap("text_a", "text_b") >= SIMILARITY).select(*pairs.columns)
 
-    labels = linked_classes(members, similar).withColumnRenamed("id", "text_id")
+    @F.arrow_udf("array<bigint>")
+    def cut(texts: pa.Array) -> pa.Array:
+        return elements(texts)
+
+    def sets(ids: DataFrame) -> DataFrame:
+        return texts.withColumnRenamed("text_id", "id").join(ids, "id", "left_semi").select("id", cut("text").alias("elements"))
+
+    labels = linked_classes(members, similar, sets, SIMILARITY).withColumnRenamed("id", "text_id")
     labelled = keyed.select("doc_id", "text_id").join(labels, "text_id", "left")
     labelled = stored(labelled.select("doc_id", "text_id", F.coalesce("label", "text_id").alias("label")), "labelled")
     first = stored(labelled.groupBy("label").agg(F.min("doc_id").alias("class_id")), "class-ids")

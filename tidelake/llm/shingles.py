@@ -116,6 +116,17 @@ def similarity(left: pa.Array, right: pa.Array) -> np.ndarray:
     return shared / np.maximum(total[a] + total[b] - shared, 1)
 
 
+def elements(texts: pa.Array) -> pa.Array:
+    """Each text's multiset of shingles as a set: the second, third ... copy of a shingle is an element of its own."""
+    found, ends = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
+    for part in slices(texts):
+        owner, hashes, counts = multiset(*shingles_of(part))
+        copy = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        found.append(mix(np.repeat(hashes, counts) + copy.astype(np.uint64) * _STEP).view(np.int64))
+        ends.append(ends[-1][-1] + np.cumsum(np.bincount(owner, counts, part.texts).astype(np.int64)))
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(ends), pa.int32()), np.concatenate(found))
+
+
 def signatures(texts: pa.Array, slots: int) -> np.ndarray:
     """BagMinHash signatures of whole texts, as 64-bit integers. A null text has no shingles."""
     found = []
