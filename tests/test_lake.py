@@ -90,15 +90,6 @@ def test_publish_rejects_bad_names(spark, tmp_path):
         lake.check_table_name("a-b")
 
 
-def test_ingest_without_cache_writes_the_same_zones(spark, folder, tmp_path):
-    stored = ingest.stored_schema(spark, folder, STATES)
-    lines = feeds.read_feed(spark, folder, STATES)
-    a = ingest.ingest_dataset(spark, lines, stored, STATES, str(tmp_path / "a"))
-    b = ingest.ingest_dataset(spark, lines, stored, STATES, str(tmp_path / "b"), cache=False)
-    for pa, pb in ((a.canonical_path, b.canonical_path), (a.error_path, b.error_path)):
-        assert sorted(map(tuple, spark.read.parquet(pa).collect()), key=str) == sorted(map(tuple, spark.read.parquet(pb).collect()), key=str)
-
-
 def test_another_run_changes_no_stored_row(spark, folder, tmp_path):
     root = str(tmp_path)
     first = ingest.ingest_all(spark, folder, root)

@@ -73,7 +73,9 @@ def member(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$['{escaped}']", "variant")
 
 
-def typed_member(value: Column, dtype: DataType, null_token: str | None) -> tuple[Column, Column]:
+def typed_member(
+    value: Column, dtype: DataType, null_token: str | None, timestamp_format: str | None = None
+) -> tuple[Column, Column]:
     """(value, failed) for one JSON value under the declared type.
 
     Missing and JSON null are null and never fail. With ``null_token`` set, a JSON string
@@ -100,10 +102,10 @@ def typed_member(value: Column, dtype: DataType, null_token: str | None) -> tupl
         out = F.when(kind == "STRING", parse_short_us_date(as_text))
         failed = out.isNull()
     elif isinstance(dtype, TimestampNTZType):
-        out = F.when(kind == "STRING", parse_timestamp(as_text, ntz=True))
+        out = F.when(kind == "STRING", parse_timestamp(as_text, ntz=True, pattern=timestamp_format))
         failed = out.isNull()
     elif isinstance(dtype, TimestampType):
-        out = F.when(kind == "STRING", parse_timestamp(as_text))
+        out = F.when(kind == "STRING", parse_timestamp(as_text, pattern=timestamp_format))
         failed = out.isNull()
     elif isinstance(dtype, BooleanType):
         out = F.when(kind == "BOOLEAN", F.try_variant_get(value, "$", "boolean"))

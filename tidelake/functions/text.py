@@ -7,6 +7,8 @@ is malformed. Nothing here raises, so the expressions are safe under ANSI mode.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -115,8 +117,32 @@ def _timestamp_from_parts(y, mo, d, h, mi, s, ntz: bool) -> Column:
     )
 
 
-def parse_timestamp(text: Column, ntz: bool = False) -> Column:
-    """yyyy-MM-ddTHH:mm:ss, yyyy-MM-dd HH:mm:ss or M/d/yyyy h:mm:ss AM/PM, read as UTC."""
+def _has_offset(pattern: str) -> bool:
+    """Whether a date-time pattern reads a zone or offset; letters in quotes are plain text."""
+    return re.search("[VzOXx]", re.sub("'[^']*'", "", pattern)) is not None
+
+
+def parse_timestamp_as(text: Column, pattern: str, ntz: bool = False) -> Column:
+    """Time in exactly the form of a date-time pattern such as ``dd/MM/yyyy HH:mm:ss``.
+
+    Read as UTC whatever the session's time zone, unless the pattern itself has an offset.
+    Another form, a missing leading zero or a day that does not exist gives null.
+    """
+    if _has_offset(pattern):
+        value = F.try_to_timestamp(text, F.lit(pattern))
+    else:
+        value = F.try_to_timestamp(F.concat(text, F.lit(" +00:00")), F.lit(f"{pattern} xxx"))
+    if not ntz:
+        return value
+    seconds = F.unix_micros(value).cast("decimal(20,0)") / F.lit(1_000_000).cast("decimal(7,0)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+
+
+def parse_timestamp(text: Column, ntz: bool = False, pattern: str | None = None) -> Column:
+    """A time by the caller's pattern, or else yyyy-MM-ddTHH:mm:ss, yyyy-MM-dd HH:mm:ss or M/d/yyyy h:mm:ss AM/PM, read as UTC."""
+    if pattern is not None:
+        return parse_timestamp_as(text, pattern, ntz)
+
     def iso(i):
         return F.regexp_extract(text, _ISO_TIMESTAMP, i)
 
@@ -138,8 +164,11 @@ def parse_boolean(text: Column) -> Column:
     return F.when(low == "true", F.lit(True)).when(low == "false", F.lit(False))
 
 
-def parse_text_as(text: Column, dtype: DataType) -> Column:
-    """Type one field's text by the declared Spark type; null when it does not conform."""
+def parse_text_as(text: Column, dtype: DataType, timestamp_format: str | None = None) -> Column:
+    """Type one field's text by the declared Spark type; null when it does not conform.
+
+    Times take the caller's ``timestamp_format``, or else any of the usual forms.
+    """
     if isinstance(dtype, StringType):
         return text
     if isinstance(dtype, IntegerType):
@@ -155,9 +184,9 @@ def parse_text_as(text: Column, dtype: DataType) -> Column:
     if isinstance(dtype, DateType):
         return parse_date(text)
     if isinstance(dtype, TimestampNTZType):
-        return parse_timestamp(text, ntz=True)
+        return parse_timestamp(text, ntz=True, pattern=timestamp_format)
     if isinstance(dtype, TimestampType):
-        return parse_timestamp(text)
+        return parse_timestamp(text, pattern=timestamp_format)
     if isinstance(dtype, BooleanType):
         return parse_boolean(text)
     raise TypeError(f"text fields cannot carry type {dtype.simpleString()}")

@@ -7,6 +7,7 @@ external catalog tables over those paths; registering one only touches metadata.
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 
@@ -19,7 +20,7 @@ RAW = "raw"
 
 _IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
-# Session setting that points all outputs at a chosen root instead of the checkpoint folder.
+# Session setting that names the lake's root, in place of a fresh folder for each run.
 LAKE_ROOT_CONF = "spark.tidelake.lakeRoot"
 
 
@@ -48,13 +49,33 @@ def checkpoint_base(spark: SparkSession) -> str:
 
 
 def workspace(spark: SparkSession, job: str) -> str:
-    """A fresh output folder for one run of a job.
+    """A fresh folder for one run of a job, in the shared checkpoint folder."""
+    return f"{checkpoint_base(spark).rstrip('/')}/tidelake/{job}-{uuid.uuid4().hex[:12]}"
 
-    Under ``spark.tidelake.lakeRoot`` when set, else under the checkpoint folder. Each run
-    gets its own folder so a DataFrame returned by an earlier run stays readable.
+
+def lake_root(spark: SparkSession, job: str) -> str:
+    """Where a job's zones lie: ``spark.tidelake.lakeRoot`` as it is, so that a rerun replaces them.
+
+    Without that setting, each run gets a fresh folder of its own.
+    """
+    return spark.conf.get(LAKE_ROOT_CONF, None) or workspace(spark, job)
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Several outputs can then be derived from one computation without holding it in memory,
+    and a lost executor costs a reread.
     """
-    base = spark.conf.get(LAKE_ROOT_CONF, None) or checkpoint_base(spark)
-    return f"{base.rstrip('/')}/tidelake/{job}-{uuid.uuid4().hex[:12]}"
+    path = workspace(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, as Spark reports the paths of the files below it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toString()
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -64,6 +85,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder. Callers pass only folders that they have made themselves in this run."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def check_table_name(name: str) -> str:
     """A published name must be a plain SQL identifier (``a-b`` is not)."""
     if not _IDENTIFIER.match(name):
@@ -91,6 +118,25 @@ def write_parquet_append(df: DataFrame, path: str) -> None:
     df.write.mode("append").format("parquet").save(path)
 
 
+def _external_table(spark: SparkSession, qualified_name: str) -> dict | None:
+    """Location and columns of an external table, None where there is no table.
+
+    A table whose files the catalog owns is refused: replacing it would delete them.
+    """
+    if not spark.catalog.tableExists(qualified_name.replace("`", "")):
+        return None
+    about = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {qualified_name} AS JSON").first()[0])
+    if about.get("type") != "EXTERNAL":
+        raise ValueError(f"{qualified_name} is not an external table")
+    return about
+
+
+def table_location(spark: SparkSession, name: str, database: str | None = None) -> str | None:
+    """Where a published table's files lie, None where there is no such table."""
+    about = _external_table(spark, f"`{database or spark.catalog.currentDatabase()}`.`{name}`")
+    return about and about["location"]
+
+
 def publish_table(
     spark: SparkSession,
     name: str,
@@ -102,8 +148,9 @@ def publish_table(
 ) -> str:
     """Create or replace an external Parquet table over ``path``.
 
-    Dropping an external table keeps its files, so replacing one never deletes data. The
-    schema is given, so nothing is inferred from the files.
+    A table that already has these columns is pointed at ``path`` in one catalog change, so no
+    query finds it missing. Otherwise it is dropped, which keeps its files, and created anew.
+    The schema is given, so nothing is inferred from the files.
     """
     check_table_name(name)
     if database:
@@ -112,14 +159,19 @@ def publish_table(
     else:
         database = spark.catalog.currentDatabase()
     # Qualified, so that a session view of the same name never stands in for the table.
-    qualified = f"`{database}`.`{name}`"
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    table = f"`{database}`.`{name}`"
+    escaped = path.replace("'", "\\'")
+    before = _external_table(spark, table)
+    columns = [(f.name, f.dataType) for f in schema.fields]
+    if before and not partition_by and not before.get("partition_columns") and columns == [(f.name, f.dataType) for f in spark.table(table).schema.fields]:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{escaped}'")
+        return f"{database}.{name}"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
     if partition_by:
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         parts = ", ".join(f"`{c}`" for c in partition_by)
-        escaped = path.replace("'", "\\'")
-        spark.sql(f"CREATE TABLE {qualified} ({cols}) USING parquet PARTITIONED BY ({parts}) LOCATION '{escaped}'")
-        spark.sql(f"MSCK REPAIR TABLE {qualified}")
+        spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet PARTITIONED BY ({parts}) LOCATION '{escaped}'")
+        spark.sql(f"MSCK REPAIR TABLE {table}")
     else:
         spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet", schema=schema)
     return f"{database}.{name}"

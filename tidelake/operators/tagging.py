@@ -54,7 +54,9 @@ def tag_csv_lines(
     keep: tuple[str, ...] = ("file_name", "line_no"),
     marker: str = MARKER,
     null_token: str | None = NULL_TOKEN,
+    timestamp_format: str | None = None,
     header_lines: int = 1,
+    header: str | None = None,
     with_reason: bool = False,
     skipped_as: str | None = None,
 ) -> DataFrame:
@@ -62,7 +64,8 @@ def tag_csv_lines(
 
     ``lines`` needs ``line_no`` and ``line`` plus the ``keep`` columns. The first
     ``header_lines`` lines of each file are skipped, and so are lines empty after dropping a
-    final carriage return. A record whose field count differs from the schema's, or with a
+    final carriage return. Lines without numbers name a boolean column ``header`` that marks
+    the header lines. Times must have the caller's ``timestamp_format`` where one is given. A record whose field count differs from the schema's, or with a
     non-null field that fails its type, is corrupt: its data fields are null and the marker
     holds the line without its final carriage return. With ``with_reason`` two more columns
     say why: ``reason`` (field_count or type) and ``field`` (first failing field).
@@ -71,8 +74,9 @@ def tag_csv_lines(
     """
     fields = _data_fields(schema, marker)
     body = strip_final_cr(F.col("line"))
-    is_skipped = (F.col("line_no") <= header_lines) | (F.col("_body") == "")
-    staged = lines.select(*keep, "line_no", body.alias("_body"))
+    is_header = F.col(header) if header else F.col("line_no") <= header_lines
+    is_skipped = F.col("_header") | (F.col("_body") == "")
+    staged = lines.select(*keep, is_header.alias("_header"), body.alias("_body"))
     if skipped_as:
         staged = staged.select(*keep, "_body", is_skipped.alias(skipped_as))
         keep = tuple(keep) + (skipped_as,)
@@ -91,7 +95,7 @@ def tag_csv_lines(
     )
     staged = staged.select(
         *keep, "_body", "_count_ok", *[f"_t{i}" for i in range(n)],
-        *[parse_text_as(F.col(f"_t{i}"), f.dataType).alias(f"_v{i}") for i, f in enumerate(fields)],
+        *[parse_text_as(F.col(f"_t{i}"), f.dataType, timestamp_format).alias(f"_v{i}") for i, f in enumerate(fields)],
     )
     staged = staged.select(
         *keep, "_body", "_count_ok", *[f"_v{i}" for i in range(n)],
@@ -120,6 +124,7 @@ def tag_json_lines(
     keep: tuple[str, ...] = ("file_name", "line_no"),
     marker: str = MARKER,
     null_token: str | None = None,
+    timestamp_format: str | None = None,
     flag: str | None = "corrupt",
 ) -> DataFrame:
     """Typed, tagged rows of line-delimited JSON, bound to the schema's data fields by exact key.
@@ -128,7 +133,7 @@ def tag_json_lines(
     a trailing comma after it ignored; an array of objects gives one row per object. Any
     other line gives one corrupt row holding the raw line. Unknown keys are ignored and a
     missing key or JSON null is null. With ``null_token`` set, a JSON string equal to it
-    reads as null in any field.
+    reads as null in any field, and with ``timestamp_format`` times must have that form.
     """
     fields = _data_fields(schema, marker)
     body = jf.json_body(F.col("line"))
@@ -141,7 +146,7 @@ def tag_json_lines(
     item = F.col("_item")
     values, fails = [], []
     for i, f in enumerate(fields):
-        v, bad = jf.typed_member(jf.member(item, f.name), f.dataType, null_token)
+        v, bad = jf.typed_member(jf.member(item, f.name), f.dataType, null_token, timestamp_format)
         values.append(v.alias(f"_v{i}"))
         fails.append(bad.alias(f"_b{i}"))
     staged = staged.select(

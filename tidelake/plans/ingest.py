@@ -6,12 +6,9 @@ fields only) to ``<product>/canonical/<name>.parquet``, then registers both as e
 tables. The error zone is written first and always, even when empty, so a failure between
 the two writes never leaves stale errors beside fresh canonical data.
 
-The plan is map-only: scan, parse, filter, write. By default the tagged frame is persisted
-for the two writes so the lines are read and parsed once; if an executor is lost its
-blocks are rebuilt from the feed, which is durable. With ``cache=False`` each write
-re-reads and re-parses the lines instead, trading CPU for the memory and local disk the
-cached frame would take, which is the better trade when a run holds far more data than
-the executors' combined memory.
+The plan is map-only. Each line is read and parsed once: the tagged rows are written to the
+shared checkpoint folder, and both zones and the job's result are read from there. Nothing is
+held in executor memory, and a lost executor costs a reread instead of a new parse.
 """
 
 from __future__ import annotations
@@ -20,7 +17,6 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,12 +44,17 @@ def tag(
     *,
     keep: tuple[str, ...] = ("file_name", "line_no"),
     null_token: str | None = None,
+    timestamp_format: str | None = None,
     with_reason: bool = False,
 ) -> DataFrame:
-    """Tagged rows of one dataset's lines under its stored schema."""
+    """Tagged rows of one dataset's lines under its stored schema.
+
+    Lines read from files have no numbers but a column ``first_line`` that marks their headers.
+    """
     if spec.fmt == "csv":
-        return tag_csv_lines(lines, stored.schema, keep=keep, with_reason=with_reason)
-    return tag_json_lines(lines, stored.schema, keep=keep, null_token=null_token)
+        header = "first_line" if "first_line" in lines.columns else None
+        return tag_csv_lines(lines, stored.schema, keep=keep, timestamp_format=timestamp_format, header=header, with_reason=with_reason)
+    return tag_json_lines(lines, stored.schema, keep=keep, null_token=null_token, timestamp_format=timestamp_format)
 
 
 def tagged_feed(
@@ -80,12 +81,20 @@ def valid_feed_rows(spark: SparkSession, sf_dir: str, spec: DatasetSpec, keep=("
 class Ingested:
     spec: DatasetSpec
     stored: StoredSchema
+    tagged: DataFrame  # every record with its marker, as read back from the one parse
     canonical_path: str
     error_path: str
     canonical_table: str
     error_table: str
 
 
+def zone_frames(tagged: DataFrame, stored: StoredSchema) -> tuple[DataFrame, DataFrame]:
+    """(canonical, error) rows: data fields only, and malformed records with their origin and text."""
+    data_cols = [f.name for f in stored.data_fields]
+    origin = [c for c in ("file_name", "line_no", "element") if c in tagged.columns]
+    return valid_rows(tagged).select(*data_cols), corrupt_rows(tagged).select(*origin, *data_cols, MARKER)
+
+
 def ingest_dataset(
     spark: SparkSession,
     lines: DataFrame,
@@ -96,35 +105,27 @@ def ingest_dataset(
     database: str | None = None,
     view: bool = False,
     null_token: str | None = None,
+    timestamp_format: str | None = None,
     on_write: Callable[[str], None] | None = None,
-    cache: bool = True,
 ) -> Ingested:
-    """Tag one dataset's lines and publish its error and canonical zones."""
-    keep = ("file_name", "line_no", "element") if spec.fmt == "json" else ("file_name", "line_no")
-    tagged = tag(lines, stored, spec, keep=("file_name", "line_no"), null_token=null_token)
-    data_cols = [f.name for f in stored.data_fields]
-    error_df = corrupt_rows(tagged).select(*keep, *data_cols, MARKER)
-    canonical_df = valid_rows(tagged).select(*data_cols)
+    """Tag one dataset's lines and publish its error and canonical zones.
+
+    ``timestamp_format`` is the form in which the files write times, where it isn't a usual one.
+    """
+    keep = tuple(c for c in ("file_name", "line_no") if c in lines.columns)
+    tagged = lake.staged(tag(lines, stored, spec, keep=keep, null_token=null_token, timestamp_format=timestamp_format), f"tagged-{spec.name}")
+    canonical_df, error_df = zone_frames(tagged, stored)
     error_path = lake.zone_path(lake_root, spec.product, lake.ERROR, spec.error_name)
     canonical_path = lake.zone_path(lake_root, spec.product, lake.CANONICAL, spec.name)
-
-    if cache:
-        tagged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        lake.write_parquet(error_df, error_path)
-        if on_write:
-            on_write(error_path)
-        lake.write_parquet(canonical_df, canonical_path)
+    for frame, path in ((error_df, error_path), (canonical_df, canonical_path)):
+        lake.write_parquet(frame, path)
         if on_write:
-            on_write(canonical_path)
-    finally:
-        if cache:
-            tagged.unpersist()
+            on_write(path)
     error_table = lake.publish_table(spark, spec.error_name, error_path, error_df.schema, database=database)
     canonical_table = lake.publish_table(spark, spec.name, canonical_path, canonical_df.schema, database=database)
     if view:
         lake.publish_view(spark.read.parquet(canonical_path), spec.name)
-    return Ingested(spec, stored, canonical_path, error_path, canonical_table, error_table)
+    return Ingested(spec, stored, tagged, canonical_path, error_path, canonical_table, error_table)
 
 
 def check_unique_names(specs: Sequence[DatasetSpec]) -> None:
@@ -146,7 +147,6 @@ def ingest_all(
     *,
     database: str | None = None,
     on_write: Callable[[str], None] | None = None,
-    cache: bool = True,
 ) -> list[Ingested]:
     """Ingest several datasets, each with its own schema, in one run.
 
@@ -163,7 +163,7 @@ def ingest_all(
     def one(spec: DatasetSpec) -> Ingested:
         return ingest_dataset(
             spark, feeds.read_feed(spark, sf_dir, spec), stored[spec.name], spec, lake_root,
-            database=database, view=True, on_write=on_write, cache=cache,
+            database=database, view=True, on_write=on_write,
         )
 
     if on_write is not None or len(specs) < 2:
@@ -194,11 +194,8 @@ def zone_counts(spark: SparkSession, results: Sequence[Ingested]) -> DataFrame:
 
 
 def _ingest_job(spark: SparkSession, sf_dir: str, spec: DatasetSpec, job: str, null_token: str | None = None) -> DataFrame:
-    stored = stored_schema(spark, sf_dir, spec)
     lines = feeds.read_feed(spark, sf_dir, spec)
-    ingest_dataset(spark, lines, stored, spec, lake.workspace(spark, job), null_token=null_token)
-    keep = ("file_name", "line_no")
-    return tag(lines, stored, spec, keep=keep, null_token=null_token)
+    return ingest_dataset(spark, lines, stored_schema(spark, sf_dir, spec), spec, lake.lake_root(spark, job), null_token=null_token).tagged
 
 
 def ingest_us_counties(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -238,7 +235,7 @@ def json_null_token_cities(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ingest_all_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ingest the five CSV datasets of both products; valid and corrupt rows per dataset."""
-    results = ingest_all(spark, sf_dir, lake.workspace(spark, "ingest_all_products"))
+    results = ingest_all(spark, sf_dir, lake.lake_root(spark, "ingest_all_products"))
     counts = zone_counts(spark, results)
     return (
         counts.groupBy("product", "dataset")
@@ -259,7 +256,7 @@ def ingest_rerun_after_stop(spark: SparkSession, sf_dir: str, stop_after_writes:
     Every write replaces its target whole, so the rerun leaves exactly what one clean run
     leaves, whichever write the first run stopped after.
     """
-    root = lake.workspace(spark, "ingest_rerun_after_stop")
+    root = lake.lake_root(spark, "ingest_rerun_after_stop")
     done = []
 
     def stop(path: str) -> None:
@@ -282,7 +279,7 @@ def ingest_county_partitions(spark: SparkSession, sf_dir: str, second_batch_from
     ``second_batch_from`` and overwrites partitions dynamically, so dates absent from that
     batch keep their first-ingest rows.
     """
-    root = lake.workspace(spark, "ingest_county_partitions")
+    root = lake.lake_root(spark, "ingest_county_partitions")
     stored = stored_schema(spark, sf_dir, COUNTIES)
     data_cols = [f.name for f in stored.data_fields]
     path = lake.zone_path(root, COUNTIES.product, lake.CANONICAL, COUNTIES.name)

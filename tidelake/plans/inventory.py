@@ -50,7 +50,7 @@ def raw_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def lake_file_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Raw, canonical and error holdings after a full ingest of both products and the cities."""
-    root = lake.workspace(spark, "lake_file_inventory")
+    root = lake.lake_root(spark, "lake_file_inventory")
     results = ingest_all(spark, sf_dir, root, CSV_DATASETS)
     stored = latest_struct_schema(registry(spark, sf_dir), CITIES.name)
     results.append(ingest_dataset(spark, feeds.read_feed(spark, sf_dir, CITIES), stored, CITIES, root))

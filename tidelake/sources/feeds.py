@@ -23,18 +23,20 @@ class DatasetSpec:
     product: str  # first path segment of its files
     feed: str  # feed table holding its delivered lines
     fmt: str  # "csv" (headed, bound by position) or "json" (one value per line)
+    raw_name: str = ""  # file or folder of its delivered files, below <product>/raw
+    schema_file: str = ""  # its schema document, beside them
 
     @property
     def error_name(self) -> str:
         return f"{self.name}_err"
 
 
-COUNTIES = DatasetSpec("covid_us_counties", "us", "county_feed", "csv")
-STATES = DatasetSpec("covid_us_states", "us", "state_feed", "csv")
-NATIONAL = DatasetSpec("covid_us", "us", "national_feed", "csv")
-PROVINCES = DatasetSpec("covid19_italy_province", "italy", "province_feed", "csv")
-REGIONS = DatasetSpec("covid19_italy_region", "italy", "region_feed", "csv")
-CITIES = DatasetSpec("cities", "test", "city_feed", "json")
+COUNTIES = DatasetSpec("covid_us_counties", "us", "county_feed", "csv", "us-counties.csv", "us-counties-schema.json")
+STATES = DatasetSpec("covid_us_states", "us", "state_feed", "csv", "us-states.csv", "us-states-schema.json")
+NATIONAL = DatasetSpec("covid_us", "us", "national_feed", "csv", "us.csv", "us-schema.json")
+PROVINCES = DatasetSpec("covid19_italy_province", "italy", "province_feed", "csv", "covid19_italy_province.csv", "covid19-italy-province-schema")
+REGIONS = DatasetSpec("covid19_italy_region", "italy", "region_feed", "csv", "covid19_italy_region.csv", "covid19-italy-region-schema.json")
+CITIES = DatasetSpec("cities", "test", "city_feed", "json", "cities.json", "cities-schema.json")
 
 CSV_DATASETS = (COUNTIES, STATES, NATIONAL, PROVINCES, REGIONS)
 ALL_DATASETS = CSV_DATASETS + (CITIES,)
