@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidelake import lake
-from tidelake.plans import ingest
+from tidelake.plans import ingest, inventory
 from tidelake.sources import feeds
 from tidelake.sources.feeds import COUNTIES, CSV_DATASETS, NATIONAL, STATES, DatasetSpec
 
@@ -99,3 +99,41 @@ def test_another_run_changes_no_stored_row(spark, folder, tmp_path):
     for r in again:
         assert sorted(map(tuple, spark.read.parquet(r.canonical_path).collect()), key=str) == before[r.canonical_path]
         assert spark.read.parquet(r.error_path).count() == errors[r.error_path]
+
+
+def test_views_and_tables_show_the_canonical_rows(spark, folder, tmp_path):
+    for result in ingest.ingest_all(spark, folder, str(tmp_path), [STATES, NATIONAL]):
+        rows = spark.read.parquet(result.canonical_path)
+        view = spark.sql(f"SELECT * FROM {result.spec.name}")  # a session view comes before a table of its name
+        assert view.columns == rows.columns == spark.table(result.canonical_table).columns
+        for shown in (view, spark.table(result.canonical_table)):
+            assert shown.count() == rows.count() and shown.exceptAll(rows).isEmpty()
+
+
+def test_an_ingest_parses_each_line_once(spark, folder, tmp_path):
+    result = ingest.ingest_dataset(spark, feeds.read_feed(spark, folder, STATES), ingest.stored_schema(spark, folder, STATES), STATES, str(tmp_path))
+    plan = result.tagged._jdf.queryExecution().toString()
+    assert "state_feed" not in plan and "regexp" not in plan.lower()
+    assert not spark._jsparkSession.sharedState().cacheManager().numCachedEntries()
+
+
+def test_a_given_lake_root_is_used_as_it_is(spark, folder, tmp_path):
+    spark.conf.set(lake.LAKE_ROOT_CONF, str(tmp_path))
+    try:
+        for _ in range(2):
+            ingest.ingest_us_national(spark, folder)
+    finally:
+        spark.conf.unset(lake.LAKE_ROOT_CONF)
+    assert sorted(p.name for p in (tmp_path / "us").iterdir()) == ["canonical", "error"]
+    assert spark.table("default.covid_us").count() == spark.read.parquet(f"{tmp_path}/us/canonical/covid_us.parquet").count() > 0
+
+
+def test_file_rows_come_from_footers(spark, tmp_path):
+    root = str(tmp_path)
+    spark.range(0, 1000, 1, 3).write.parquet(f"{root}/shop/canonical/nuts and bolts.parquet")
+    spark.range(0).write.parquet(f"{root}/shop/error/nuts_err.parquet")
+    found = inventory.file_rows(spark, root)
+    assert "ReadSchema: struct<>" in found._jdf.queryExecution().executedPlan().toString()
+    rows = [(r.product, r.zone, r.dataset, r.rows) for r in found.collect()]
+    assert sorted(rows) == [("shop", "canonical", "nuts and bolts", 333)] * 2 + [("shop", "canonical", "nuts and bolts", 334), ("shop", "error", "nuts_err", 0)]
+    assert all((tmp_path / r.file).stat().st_size == r.bytes for r in found.collect())

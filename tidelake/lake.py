@@ -113,11 +113,6 @@ def write_parquet(df: DataFrame, path: str, *, partition_by: list[str] | None =
     writer.save(path)
 
 
-def write_parquet_append(df: DataFrame, path: str) -> None:
-    """Add rows to the Parquet dataset at ``path``."""
-    df.write.mode("append").format("parquet").save(path)
-
-
 def _external_table(spark: SparkSession, qualified_name: str) -> dict | None:
     """Location and columns of an external table, None where there is no table.
 

@@ -61,3 +61,43 @@ def doubling_days(pdf: pd.DataFrame) -> pd.DataFrame:
         "total_positive": pd.Series(out_vals, dtype="int32"),
         "doubling_days": pd.Series(out_dd, dtype="Int32"),
     })
+
+
+def never_falling(values: np.ndarray) -> np.ndarray:
+    """The series that never falls and has the least sum of squared differences from ``values``.
+
+    Neighbouring blocks whose means fall are pooled until none do (pool adjacent violators).
+    Sums of whole numbers stay exact, so a series without falls comes back as it is.
+    """
+    sums: list[float] = []
+    sizes: list[int] = []
+    for value in values.tolist():
+        total, n = value, 1
+        while sums and sums[-1] * n > total * sizes[-1]:
+            total += sums.pop()
+            n += sizes.pop()
+        sums.append(total)
+        sizes.append(n)
+    return np.repeat([s / n for s, n in zip(sums, sizes)], sizes)
+
+
+def complete_series(pdf: pd.DataFrame) -> pd.DataFrame:
+    """A place's cumulative reports (fips, day, cases) as one row for every day, without falls.
+
+    Days without a report lie on the straight line between the reports around them.
+    """
+    pdf = pdf.sort_values("day")
+    at = pdf["day"].to_numpy(dtype="int64")
+    cases = pdf["cases"].to_numpy(dtype="int64")
+    fitted = never_falling(cases)
+    days = np.arange(at[0], at[-1] + 1)
+    after = np.searchsorted(at, days)  # the report on the day or the next one
+    before = np.maximum(after - (at[after] != days), 0)
+    rise, span = fitted[after] - fitted[before], np.maximum(at[after] - at[before], 1)
+    total = np.minimum(fitted[before] + rise * (days - at[before]) / span, fitted[after])
+    reported = pd.array(np.zeros(len(days), dtype="int64"), dtype="Int64")
+    reported[:] = pd.NA
+    reported[at - at[0]] = cases
+    return pd.DataFrame({
+        "fips": pdf["fips"].iloc[0], "day": days, "reported": reported, "total": total, "new_cases": np.diff(total, prepend=0.0),
+    })

@@ -16,18 +16,12 @@ from pyspark.sql import functions as F
 LATEST_ORDER = ("landed_at", "file_name", "line_no")
 
 
-def latest_per_key(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str] = LATEST_ORDER, cluster_by: Sequence[str] | None = None
-) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] = LATEST_ORDER) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple (latest-landed file,
     then greatest file name, then greatest line number).
 
-    With ``cluster_by`` (a part of the key that holds a bounded number of rows, such as
-    one place) the rows are hash-partitioned by it first: the dedup and any later window
-    over the same place then share one shuffle instead of two.
+    Repeats are combined where the lines are read, so one row per key and task is shuffled.
     """
-    if cluster_by:
-        df = df.repartition(*cluster_by)
     rest = [c for c in df.columns if c not in keys and c not in order]
     packed = F.struct(*[F.col(c).alias(c) for c in order], *[F.col(c).alias(c) for c in rest])
     return df.groupBy(*keys).agg(F.max(packed).alias("_w")).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in list(order) + rest])

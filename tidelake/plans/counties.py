@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidelake.operators.grouped import complete_series
 from tidelake.operators.series import (
     day_number,
+    latest_per_key,
     month_start,
     previous_non_null,
     sum_or_null,
@@ -20,7 +22,9 @@ from tidelake.operators.series import (
     week_start,
     with_deltas,
 )
+from tidelake.plans.ingest import valid_feed_rows
 from tidelake.plans.reports import county_place_rows, county_reports, county_rows
+from tidelake.sources.feeds import COUNTIES, STATES
 
 
 def daily_new_cases(reports: DataFrame) -> DataFrame:
@@ -263,3 +267,39 @@ def approx_new_case_quantiles_per_state(spark: SparkSession, sf_dir: str, accura
         F.col("_q")[1].cast("bigint").alias("q90"),
         F.col("_q")[2].cast("bigint").alias("q99"),
     )
+
+
+def county_complete_series(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each county's cumulative cases for every day, without falls or gaps.
+
+    Falls are smoothed by isotonic regression and missing days interpolated. A county's series
+    has one row a day, so it fits a task whatever the volume of deliveries.
+    """
+    reports = county_reports(spark, sf_dir).where("cases >= 0").select("fips", day_number(F.col("date")).alias("day"), "cases")
+    kind = reports.schema["fips"].dataType.simpleString()
+    full = reports.groupBy("fips").applyInPandas(complete_series, f"fips {kind}, day int, reported int, total double, new_cases double")
+    return full.select("fips", F.date_from_unix_date("day").alias("date"), "reported", "total", "new_cases")
+
+
+def report_versions(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """Every version of a report, with the time from which and until which it was the newest.
+
+    ``rows`` has the keys, the values, and ``landed_at``, ``file_name`` and ``line_no``. Of rows
+    that landed at once, the greatest file name and line number count. A row whose values all
+    equal those before it opens no version; null equals null.
+    """
+    rows = latest_per_key(rows.select(*keys, *values, "landed_at", "file_name", "line_no"), [*keys, "landed_at"], order=("file_name", "line_no"))
+    in_order = Window.partitionBy(*keys).orderBy("landed_at")
+    same = F.lag(F.struct(*values)).over(in_order).eqNullSafe(F.struct(*values))
+    opened = rows.select(*keys, *values, F.col("landed_at").alias("valid_from"), same.alias("_same")).where(~F.col("_same")).drop("_same")
+    return opened.withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy(*keys).orderBy("valid_from")))
+
+
+def us_report_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All versions of the county and state reports, so that past figures can be read again."""
+    levels = []
+    for level, spec in (("county", COUNTIES), ("state", STATES)):
+        rows = valid_feed_rows(spark, sf_dir, spec).where(F.col("date").isNotNull() & F.col("fips").isNotNull())
+        levels.append(rows.select(F.lit(level).alias("level"), "fips", "date", "cases", "deaths", "landed_at", "file_name", "line_no"))
+    versions = report_versions(levels[0].unionByName(levels[1]), ["level", "fips", "date"], ["cases", "deaths"])
+    return versions.select("level", "fips", "date", "valid_from", "valid_to", "cases", "deaths")

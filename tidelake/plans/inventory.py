@@ -9,6 +9,7 @@ from tidelake import lake
 from tidelake.plans.ingest import ingest_all, ingest_dataset, registry, zone_counts
 from tidelake.sources import feeds
 from tidelake.sources.feeds import ALL_DATASETS, CITIES, CSV_DATASETS
+from tidelake.sources.files import relative_name
 from tidelake.sources.schemas import latest_struct_schema
 
 
@@ -30,10 +31,30 @@ def data_files(spark: SparkSession, root: str) -> DataFrame:
     parts = F.split(F.regexp_replace(rel, r"^/|/$", ""), "/")
     return listing.where(rel != "").select(
         F.element_at(parts, 1).alias("product"), F.element_at(parts, 2).alias("zone"),
-        F.regexp_replace(F.element_at(parts, 3), r"\.parquet$", "").alias("dataset"), "path",
+        F.regexp_replace(F.element_at(parts, 3), r"\.parquet$", "").alias("dataset"), "path", "length",
     )
 
 
+def file_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and bytes of every data file under ``root``, with its product, zone and dataset.
+
+    Rows are counted without reading any column: the scan takes them from the files' footers.
+    """
+    scan = spark.read.schema("unread string").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(root)
+    counted = scan.groupBy(relative_name(spark, F.col("_metadata.file_path"), root).alias("file")).agg(F.count("*").alias("rows"))
+    listed = data_files(spark, root).withColumn("file", F.substring("path", F.lit(len(lake.qualified(spark, root).rstrip("/")) + 2), F.length("path")))
+    return listed.join(counted, "file", "left").select(
+        "product", "zone", "dataset", "file", F.col("length").alias("bytes"), F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")
+    )
+
+
+def lake_file_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows and bytes of every file that an ingest of both products writes, to find small or uneven files."""
+    root = lake.lake_root(spark, "lake_file_rows")
+    ingest_all(spark, sf_dir, root, CSV_DATASETS)
+    return file_rows(spark, root)
+
+
 def raw_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Delivered files per product and dataset folder, from the feed tables."""
     frames = []

@@ -101,3 +101,36 @@ def national_vs_state_reconciliation(spark: SparkSession, sf_dir: str) -> DataFr
         "national_deaths", "states_deaths", _diff("national_deaths", "states_deaths").alias("deaths_difference"),
         F.coalesce(F.col("states"), F.lit(0)).alias("states"),
     )
+
+
+def lagged_rank_correlation(df: DataFrame, place: str, day: str, leading: str, following: str, lags: int) -> DataFrame:
+    """Spearman's correlation of ``leading`` with ``following`` 0 to ``lags`` days later, for each place.
+
+    Only days on which both are known make a pair. Equal values share the mean of their ranks.
+    Ranks are doubled to stay whole, so all sums are exact. The correlation is null where one
+    side has a single value throughout.
+    """
+    known = df.select(place, F.col(day).alias("day"), leading, following)
+    later = known.where(F.col(following).isNotNull()).select(
+        place, F.col(following).alias("y"), F.explode(F.sequence(F.lit(0), F.lit(lags))).alias("lag_days"), F.col("day").alias("_day")
+    ).select(place, "y", "lag_days", F.date_sub("_day", F.col("lag_days")).alias("day"))
+    pairs = known.where(F.col(leading).isNotNull()).select(place, "day", F.col(leading).alias("x")).join(later, [place, "day"])
+
+    def ranks(value: str):
+        # Twice the mean rank of equal values: the first of their ranks plus the last.
+        same = F.count("*").over(Window.partitionBy(place, "lag_days", value))
+        return 2 * F.rank().over(Window.partitionBy(place, "lag_days").orderBy(value)) + same - 1
+
+    ranked = pairs.select(place, "lag_days", ranks("x").cast("bigint").alias("x"), ranks("y").cast("bigint").alias("y"))
+    total = lambda c: F.sum(c).cast("decimal(38,0)")
+    sums = ranked.groupBy(place, "lag_days").agg(
+        F.count("*").alias("pairs"), *[total(c).alias(n) for n, c in (("x", F.col("x")), ("y", F.col("y")), ("xx", F.col("x") * F.col("x")), ("yy", F.col("y") * F.col("y")), ("xy", F.col("x") * F.col("y")))]
+    )
+    spread = lambda both, a, b: (F.col("pairs") * F.col(both) - F.col(a) * F.col(b)).cast("double")
+    xx, yy = spread("xx", "x", "x"), spread("yy", "y", "y")
+    return sums.select(place, "lag_days", "pairs", F.when((xx > 0) & (yy > 0), spread("xy", "x", "y") / F.sqrt(xx) / F.sqrt(yy)).alias("correlation"))
+
+
+def state_case_death_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How closely each state's new deaths follow its new cases, at delays of up to four weeks."""
+    return lagged_rank_correlation(state_daily_new_cases(spark, sf_dir), "state", "date", "new_cases", "new_deaths", 28)

@@ -48,7 +48,8 @@ class Publisher:
         """
         for output in frames:
             lake.check_table_name(output.name)
-        run = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}{time.time_ns() % 10**9:09d}-{uuid.uuid4().hex[:8]}"
+        now = time.time_ns()  # names sort by time
+        run = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime(now // 10**9))}{now % 10**9:09d}-{uuid.uuid4().hex[:8]}"
         for output, frame in frames.items():
             path = self.folder(output, run)
             self._made.setdefault(output, []).append(path)

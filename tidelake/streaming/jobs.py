@@ -23,6 +23,7 @@ from tidelake import lake
 from tidelake.functions.text import strip_final_cr
 from tidelake.operators.merge import upsert_partitions
 from tidelake.operators.tagging import tag_csv_lines
+from tidelake.plans.ingest import zone_frames
 from tidelake.plans.reports import utc_day
 from tidelake.sources.feeds import DatasetSpec
 from tidelake.sources.schemas import MARKER, StoredSchema
@@ -58,26 +59,29 @@ def _run(writer, checkpoint: str) -> StreamingQuery:
 def run_ingest_stream(
     spark: SparkSession, landing: str, stored: StoredSchema, spec: DatasetSpec, lake_root: str, checkpoint: str,
     max_files_per_trigger: int | None = None,
-) -> tuple[str, str]:
-    """Tag landing county lines and append valid and corrupt rows to their zones.
+) -> tuple[str, str, str]:
+    """Tag landing CSV lines and append valid and corrupt rows to their zones.
 
-    Runs until the files present at start are processed (available-now trigger); call again
-    as more files land. Returns the canonical and error paths.
+    Each micro-batch is parsed once, into a record of every line's verdict; the canonical zone
+    gets the data fields of its valid rows, as in a batch ingest, and the error zone its corrupt
+    rows. Runs until the files present at start are processed (available-now trigger); call again
+    as more files land. Returns the paths of the canonical zone, the error zone and the record.
     """
     canonical = lake.zone_path(lake_root, spec.product, lake.CANONICAL, spec.name)
     error = lake.zone_path(lake_root, spec.product, lake.ERROR, spec.error_name)
-    data_cols = [f.name for f in stored.data_fields]
+    record = f"{lake_root.rstrip('/')}/{spec.product}/verdicts/{spec.name}"
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        tagged = tag_csv_lines(batch, stored.schema).persist()
-        try:
-            _append_batch(tagged.where(F.col(MARKER).isNotNull()), error, batch_id)
-            _append_batch(tagged.where(F.col(MARKER).isNull()).select("file_name", "line_no", *data_cols), canonical, batch_id)
-        finally:
-            tagged.unpersist()
+        tagged = tag_csv_lines(batch, stored.schema)
+        _append_batch(tagged, record, batch_id)
+        written = f"{record}/batch_id={batch_id}"
+        if lake.path_exists(spark, written):  # not there for a batch without records
+            valid, corrupt = zone_frames(spark.read.schema(tagged.schema).parquet(written), stored)
+            _append_batch(corrupt, error, batch_id)
+            _append_batch(valid, canonical, batch_id)
 
     _run(feed_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(each), checkpoint)
-    return canonical, error
+    return canonical, error, record
 
 
 def late_flag(date_col, landed_col):
