@@ -258,10 +258,37 @@ def test_words_of_one_class_score_by_their_own_counts(spark):
     assert score[30] - score[50] == pytest.approx(np.log(20), abs=1e-3)
 
 
-def test_stages_keep_the_columns_of_documents(spark, documents, tmp_path):
-    spark.createDataFrame([(1, " ".join(f"x{i}" for i in range(20)))], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
-    documents.withColumn("n_chars", F.length("text")).drop("_key").write.parquet(f"{tmp_path}/documents.parquet")
+def prose(seed, n=60):
+    draw = random.Random(seed)
+    return " ".join("".join(draw.choice("ka to mi re su no".split()) for _ in range(3)) for _ in range(n))
+
+
+@pytest.mark.parametrize("declared", [True, False])
+def test_pipeline_keeps_exactly_the_clean_documents(spark, tmp_path, declared):
+    """Made-up prose; each extra column has a name that some stage might use itself."""
+    extra = ["_id", "_total", "_begin", "language", "confidence", "target", "taken", "source_size", "size", "_text", "row", "text_id"]
+    texts = [prose(i) for i in range(12)] + [prose(0), prose(1) + " kato", prose(50, 30) + " " + prose(99, 20), "1 2 3 !", "", None]
+    rows = [(i, t, "xx" if declared else None, "a", len(t or ""), *[f"{c} {i}" for c in extra]) for i, t in enumerate(texts)]
+    schema = "doc_id int, text string, lang string, source string, n_chars int, " + ", ".join(f"{c} string" for c in extra)
+    spark.createDataFrame(rows, schema).repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, prose(99, 20))], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     out = corpus_pipeline.run(spark, str(tmp_path))
-    assert out.columns == ["doc_id", "text", "lang", "source", "n_chars", "shard", "slot"]
-    # 1 and 2 have no two letters in a row, 4 and 5 no text, and 8 repeats the benchmark.
-    assert {r["doc_id"] for r in out.collect()} <= {3, 6, 7}
+    assert out.columns == ["doc_id", "text", "lang", "source", "n_chars", *extra, "shard", "slot"]
+    found = {tuple(r)[:-2] for r in out.collect()}
+    assert {r[0] for r in found} == set(range(12)) and {r[:2] + r[3:] for r in found} == {r[:2] + r[3:] for r in rows[:12]}
+
+
+def test_mixed_documents_repeat_as_their_share_says(spark, documents, nothing):
+    # Made-up sources of very different sizes; the mix counts whole documents.
+    rows = [(i, "w " * (i % 9), "abc"[i % 3] if i % 10 else None, i) for i in range(300)] + [(900, None, "a", 0)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string, _copy int").where("source != 'b' or doc_id < 60 or source is null")
+    want = {r["doc_id"]: int(r["taken"] / r["size"] + 0.5) for r in mixing.mix_sources(docs).where("size > 0").collect()}
+    got = Counter(r["doc_id"] for r in mixing.mixed_documents(docs).collect())
+    assert got == {i: n for i, n in want.items() if n}
+    assert mixing.mixed_documents(nothing).count() == 0 and mixing.mixed_documents(documents).columns == documents.columns
+
+
+def test_small_groups_of_equal_texts_stay_together_beside_a_common_one(spark):
+    docs = spark.createDataFrame([(i, "common text" if i % 2 else f"text {i % 3000}") for i in range(12_000)], "doc_id int, text string")
+    shards = sharding.shard_by_size(docs).where("text != 'common text'").groupBy("text").agg(F.count_distinct("shard").alias("n"))
+    assert shards.where("n > 1").isEmpty()

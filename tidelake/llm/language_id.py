@@ -158,12 +158,16 @@ def identify(docs: DataFrame, *, text: Column, declared: Column, host: Column, s
 def keep_identified(docs: DataFrame) -> DataFrame:
     """Documents whose language can be told, with ``lang`` filled in where it was missing.
 
-    The declared language is the column ``lang``; the source stands for the host.
+    The declared language is the column ``lang``; the source stands for the host. Where no
+    document declares one, there is nothing to tell languages by, and all that have letters stay.
     """
-    none = F.lit(None).cast("string")
-    found = identify(docs, text=F.col("text"), declared=F.col("lang"), host=F.col("source"), suffix=none, tie="doc_id")
+    if docs.where(F.col("lang").isNotNull()).isEmpty():
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    packed = docs.select(F.struct(*docs.columns).alias("row"))  # so that no column's name is in the way
+    none, row = F.lit(None).cast("string"), F.col("row")
+    found = identify(packed, text=row["text"], declared=row["lang"], host=row["source"], suffix=none, tie="row.doc_id")
     found = found.where(F.col("language").isNotNull())
-    return found.select(*(F.coalesce("lang", "language").alias("lang") if c == "lang" else c for c in docs.columns))
+    return found.select(*(F.coalesce(row["lang"], "language").alias("lang") if c == "lang" else row[c].alias(c) for c in docs.columns))
 
 
 def page_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

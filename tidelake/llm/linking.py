@@ -84,7 +84,8 @@ def _sharing_rare_elements(items: DataFrame, elements: Callable[[DataFrame], Dat
     """Pairs of items of different classes (a, b, root_a, root_b), with all that have a similarity of ``least`` or more.
 
     Sets of that similarity share one of their first n - ceil(least * n) + 1 elements, in any order common
-    to all sets. Rare elements come first, which makes the fewest pairs.
+    to all sets. Rare elements come first, which makes the fewest pairs. All that two sets share comes
+    at or after the first such element, so enough of both must be left there.
     """
     items = stored(items, "unsettled")
     sets = stored(elements(items.select("id")).select("id", F.explode("elements").alias("element")), "unsettled-elements")
@@ -92,15 +93,18 @@ def _sharing_rare_elements(items: DataFrame, elements: Callable[[DataFrame], Dat
     ordered = sets.join(counts, "element").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("n", "element"))).alias("all"))
     size = F.size("all")
     first = F.slice("all", F.lit(1), (size - F.ceil(size * least - 1e-6) + 1).cast("int"))
-    rare = ordered.select("id", size.alias("size"), F.explode(first).alias("one")).select("id", "size", "one.element")
+    rare = ordered.select("id", size.alias("size"), F.posexplode(first).alias("at", "one")).select("id", "size", (F.col("size") - F.col("at")).alias("left"), "one.element")
     rare = stored(rare.join(items, "id"), "rare-elements")
-    # Classes are paired first, so that members of one class never meet.
-    classes = rare.select("element", "label").distinct()
-    met = classes.toDF("element", "root_a").join(classes.toDF("element", "root_b"), "element").where("root_a < root_b")
-    side = lambda x: rare.select("element", F.col("label").alias(f"root_{x}"), F.col("id").alias(x), F.col("size").alias(f"size_{x}"))
-    both = met.join(side("a"), ["element", "root_a"]).join(side("b"), ["element", "root_b"])
-    alike = F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * least - 1e-6
-    return both.where(alike).select("a", "b", "root_a", "root_b").distinct()
+
+    enough = F.least("left_a", "left_b") >= (F.col("size_a") + F.col("size_b")) * (least / (1 + least)) - 1e-6
+    named = lambda df, x: df.toDF("element", *(f"{c}_{x}" for c in df.columns[1:]))
+    # Classes are paired first, by the most that any member has left, so that members of one class never meet.
+    classes = rare.groupBy("element", F.col("label").alias("root")).agg(F.max("left").alias("left"), F.min("size").alias("size"))
+    met = named(classes, "a").join(named(classes, "b"), "element").where((F.col("root_a") < F.col("root_b")) & enough)
+    side = lambda x: named(rare.select("element", F.col("label").alias("root"), "left", "size", "id"), x).withColumnRenamed(f"id_{x}", x)
+    some = met.drop("left_a", "size_a").join(side("a"), ["element", "root_a"]).where(enough)
+    both = some.drop("left_b", "size_b").join(side("b"), ["element", "root_b"]).where(enough)
+    return both.select("a", "b", "root_a", "root_b").distinct()
 
 
 def _follow(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:

@@ -97,9 +97,9 @@ def mix_sources(docs: DataFrame, *, size: Column | None = None, source: str = "s
         F.col("source").alias(at["source"]), F.col("size").alias("source_size"), "target", given.alias(at["given"]), parts.alias(at["parts"]))
     quotas = stored(quotas, "source-quotas")
 
-    # A large source is split by hash, so that its running total is no single task's work.
+    # A large source is split by ranges of the hash, so that its running total is no single task's work.
     dealt = plain.join(quotas, F.col(source).eqNullSafe(c["source"])).withColumn(at["order"], F.xxhash64(F.lit(SEED), doc_id))
-    dealt = dealt.withColumn(at["part"], F.pmod(at["order"], at["parts"]))
+    dealt = dealt.withColumn(at["part"], F.floor((c["order"] / F.lit(2.0**64) + 0.5) * c["parts"]))
     sums = dealt.groupBy(c["source"], c["part"]).agg(F.sum("size").alias("_sum"))
     earlier = Window.partitionBy(at["source"]).orderBy(at["part"]).rowsBetween(Window.unboundedPreceding, -1)
     sums = sums.select(c["source"].alias("_s"), c["part"].alias("_p"), F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias(at["before"]))
@@ -114,13 +114,23 @@ def mix_sources(docs: DataFrame, *, size: Column | None = None, source: str = "s
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself: each document as often as its share of ``taken`` rounds to, with its own columns."""
-    size = free_name(docs, "size")
-    if size != "size":
-        raise ValueError("a column named size would be lost")
-    mixed = mix_sources(docs)
-    times = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
-    return mixed.where(times > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), times))).select(*docs.columns)
+    """The mix itself: each document as often as its share of ``taken`` rounds to, with its own columns.
+
+    Within a source, documents up to some place in the seeded order occur once more than those after
+    it. So only ids, sources and sizes are shuffled; the texts are scanned once more and stay in place.
+    """
+    sizes = stored(docs.select("doc_id", "source", count_words().alias("size")), "word-counts")
+    order = F.xxhash64(F.lit(SEED), "doc_id")
+    times = F.round(F.col("taken") / F.col("size")).cast("int")
+    mixed = mix_sources(sizes, size=F.col("size")).where("size > 0").select("source", order.alias("order"), times.alias("times"))
+    ends = mixed.groupBy("source", "times").agg(F.max("order").alias("last"))
+    ends = ends.groupBy("source").agg(F.min("times").alias("least"), F.max(F.struct("times", "last")).alias("most"))
+    names = [free_name(docs, n) for n in ("_source", "_least", "_most", "_copy")]
+    ends = stored(ends, "source-shares").toDF(*names[:3])
+    source, least, most, copy = map(F.col, names)
+    again = F.when(order <= most["last"], most["times"]).otherwise(least)
+    copies = F.when(F.col("text").cast("string").rlike(r"[^\x20\x09-\x0D]") & (again > 0), F.sequence(F.lit(1), again))
+    return docs.join(ends, F.col("source").eqNullSafe(source)).withColumn(names[3], F.explode(copies)).select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

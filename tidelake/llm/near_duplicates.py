@@ -87,11 +87,11 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
 
     Of rows that repeat an id and its text one stays.
     """
-    key = free_name(docs, "text_id")
+    key, kept_id, kept_text = (free_name(docs, n) for n in ("text_id", "_id", "_text_id"))
     kept = duplicate_classes(docs).where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select("doc_id", "text_id").distinct()
-    kept = kept.select(F.col("doc_id").alias("_id"), F.col("text_id").alias("_text_id"))
+    kept = kept.toDF(kept_id, kept_text)
     marked = docs.withColumn(key, text_id())
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col(key) == F.col("_text_id"))
+    same = F.col("doc_id").eqNullSafe(F.col(kept_id)) & (F.col(key) == F.col(kept_text))
     return marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", key]).select(*docs.columns)
 
 

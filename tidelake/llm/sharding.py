@@ -34,12 +34,12 @@ def shard_by_size(docs: DataFrame, shards: int = SHARDS, *, size: Column | None
     """``docs`` with ``shard`` (0 to shards - 1) and ``slot`` (0, 1, ... within the shard).
 
     ``size`` and ``key`` are by default those of the column ``text``. Shards get near-equal
-    total sizes. Copies of a text share a shard unless they fill more than a few
-    ranges. Rows that are equal in all columns are placed one by one, like any others. Columns
+    total sizes. Copies of a text share a shard unless they alone hold more than one
+    part in ``RANGES`` of everything. Rows that are equal in all columns are placed one by one, like any others. Columns
     already named ``shard`` or ``slot`` are replaced.
     """
     docs = docs.drop("shard", "slot")
-    names = {n: free_name(docs, f"_{n}") for n in ("key", "size", "range", "part", "upto", "row", "first", "copies", "before", "rows_before")}
+    names = {n: free_name(docs, f"_{n}") for n in ("key", "size", "range", "part", "upto", "row", "first", "copies", "before", "rows_before", "total", "begin")}
     c = {n: F.col(name) for n, name in names.items()}
     keyed = docs.withColumns({names["key"]: text_key() if key is None else key, names["size"]: text_size() if size is None else size})
     splitters = sampled_splitters(keyed, c["key"], c["size"], F.struct(doc_id, names["key"]))
@@ -50,7 +50,12 @@ def shard_by_size(docs: DataFrame, shards: int = SHARDS, *, size: Column | None
     share = F.sum("bytes").over(Window.partitionBy()) / RANGES
     parts = {r[0]: r[1] for r in full.select(names["range"], F.when(F.col("bytes") > OVERFULL * share, F.ceil(F.col("bytes") / share)).otherwise(1)).collect() if r[1] > 1}
     many = F.create_map(*(F.lit(x).cast("int") for pair in parts.items() for x in pair))[c["range"]] if parts else F.lit(1)
-    keyed = keyed.withColumn(names["part"], F.pmod(F.xxhash64(doc_id, F.lit("part")), F.coalesce(many, F.lit(1))))
+    # Only keys that hold more than a range's share alone are divided, fewer than RANGES of them. Others stay whole.
+    crowded = keyed.where(c["range"].isin(list(parts))).groupBy(c["key"]).agg(F.sum(c["size"]).alias("bytes"))
+    even = keyed.agg(F.sum(c["size"])).first()[0] / RANGES if parts else 0
+    heavy = [r[0] for r in crowded.where(F.col("bytes") > even).select(names["key"]).collect()] if parts else []
+    by = F.when(c["key"].isin(heavy), F.xxhash64(doc_id, F.lit("part"))).otherwise(F.xxhash64(c["key"], F.lit("part"))) if heavy else F.xxhash64(c["key"], F.lit("part"))
+    keyed = keyed.withColumn(names["part"], F.pmod(by, F.coalesce(many, F.lit(1))))
 
     cell = Window.partitionBy(c["range"], c["part"])
     order = cell.orderBy(c["key"], F.col(doc_id)).rowsBetween(Window.unboundedPreceding, 0)
@@ -65,15 +70,15 @@ def shard_by_size(docs: DataFrame, shards: int = SHARDS, *, size: Column | None
         names["range"], names["part"],
         F.coalesce(F.sum("bytes").over(earlier), F.lit(0)).alias(names["before"]),
         F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias(names["rows_before"]),
-        F.sum("bytes").over(Window.partitionBy()).alias("_total"),
+        F.sum("bytes").over(Window.partitionBy()).alias(names["total"]),
     )
     middle = c["before"] + c["first"] + c["copies"] / 2
     placed = placed.join(F.broadcast(cells), [names["range"], names["part"]])
-    placed = placed.withColumn("shard", F.least(F.floor(middle * shards / F.col("_total")), F.lit(shards - 1)).cast("int"))
+    placed = placed.withColumn("shard", F.least(F.floor(middle * shards / c["total"]), F.lit(shards - 1)).cast("int"))
     placed = stored(placed.withColumn("slot", c["rows_before"] + c["row"] - 1).select(*docs.columns, "shard", "slot"), "shards")
 
-    begins = placed.groupBy("shard").agg(F.min("slot").alias("_begin"))  # one row for each shard
-    return placed.join(F.broadcast(begins), "shard").select(*docs.columns, "shard", (F.col("slot") - F.col("_begin")).alias("slot"))
+    begins = placed.groupBy("shard").agg(F.min("slot").alias(names["begin"]))  # one row for each shard
+    return placed.join(F.broadcast(begins), "shard").select(*docs.columns, "shard", (F.col("slot") - c["begin"]).alias("slot"))
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:

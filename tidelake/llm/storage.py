@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from tidelake.lake import workspace
+from pyspark.sql import DataFrame, SparkSession
+
+from tidelake.lake import remove_folder, workspace
+
+_made: list[str] = []
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -14,10 +19,28 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     not a new run of everything before, and several readers share one computation.
     """
     path = workspace(df.sparkSession, name)
+    _made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def recorded(folders: list[str]) -> Iterator[None]:
+    """Add the folders that ``stored`` makes in here to ``folders``."""
+    before = len(_made)
+    try:
+        yield
+    finally:
+        folders += _made[before:]
+        del _made[before:]
+
+
+def discard(spark: SparkSession, folders: list[str]) -> None:
+    """Delete folders recorded before, once nothing reads them any more, and forget them."""
+    while folders:
+        remove_folder(spark, folders.pop())
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until ``df`` has no such column."""
     taken = {c.lower() for c in df.columns}
