@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 from tidelake.llm.words import Words, grams, mix, slices
 
 SHINGLE = 5
+# Bytes of text in pairs that are compared at once.
+PAIR_BYTES = 8_000_000
 _STEP = np.uint64(0xD1342543DE82EF95)
 
 
@@ -87,10 +89,18 @@ def _draw(owner: np.ndarray, hashes: np.ndarray, counts: np.ndarray, until: np.n
 def similarity(left: pa.Array, right: pa.Array) -> np.ndarray:
     """Weighted Jaccard similarity of the shingles of each pair of texts; 0 where neither has a word.
 
-    A text that occurs in several pairs is cut into shingles once.
+    Pairs are worked on in runs of a few megabytes of text, which bounds the memory.
     """
-    n = len(left)
     sides = [pc.fill_null(side.cast(pa.large_string()), "") for side in (left, right)]
+    upto = np.cumsum(pc.add(*map(pc.binary_length, sides)).to_numpy())
+    cuts = np.flatnonzero(np.diff(upto // PAIR_BYTES)) + 1
+    runs = zip([0, *cuts.tolist()], [*cuts.tolist(), len(left)])
+    return np.concatenate([_similarity([side[at:to] for side in sides]) for at, to in runs])
+
+
+def _similarity(sides: list[pa.Array]) -> np.ndarray:
+    """A text that occurs in several pairs is cut into shingles once."""
+    n = len(sides[0])
     coded = pa.concat_arrays(sides).dictionary_encode()
     a, b = np.split(coded.indices.to_numpy(), [n])
     texts, found = 0, [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))]
