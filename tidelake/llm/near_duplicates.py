@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidelake.llm.linking import linked_classes, shared_buckets
 from tidelake.llm.shingles import elements, signatures, similarity
-from tidelake.llm.storage import free_name, stored
+from tidelake.llm.storage import free_name, small_batches, stored
 from tidelake.llm.words import mix
 
 SIMILARITY = 0.8
@@ -46,6 +46,11 @@ def duplicate_classes(docs: DataFrame, *, text: str = "text", doc_id: str = "doc
     linked by a weighted Jaccard similarity of their five-word shingles of at least 0.8. Texts
     without words, null included, form classes of equal texts only. Repeated rows stay.
     """
+    with small_batches(docs.sparkSession):  # all steps with texts end in here
+        return _classes(docs, text, doc_id)
+
+
+def _classes(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
     @F.arrow_udf("array<bigint>")
     def bands(texts: pa.Array) -> pa.Array:
         return band_keys(texts)
