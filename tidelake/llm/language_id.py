@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelake.llm.storage import free_name, stored
+from tidelake.llm.storage import free_name, small_batches, stored
 
 # Labelled texts that the trigram model is fitted on, for each language (about).
 TEXTS_PER_LANGUAGE = 1000
@@ -94,7 +94,11 @@ def identify(docs: DataFrame, *, text: Column, declared: Column, host: Column, s
     language, chosen by a hash of ``tie``; host priors count all rows. All rows and columns
     stay, but columns already named ``language`` or ``confidence`` are replaced.
     """
-    docs = docs.drop("language", "confidence")
+    with small_batches(docs.sparkSession):  # texts are read to the end in here
+        return _identify(docs.drop("language", "confidence"), text, declared, host, suffix, tie)
+
+
+def _identify(docs: DataFrame, text: Column, declared: Column, host: Column, suffix: Column, tie: str) -> DataFrame:
     names = [free_name(docs, n) for n in ("_text", "_declared", "_host", "_suffix", "_means", "_best")]
     if names != ["_text", "_declared", "_host", "_suffix", "_means", "_best"]:
         raise ValueError("columns that start with _text, _declared, _host, _suffix, _means or _best would be lost")
