@@ -216,6 +216,54 @@ def test_one_line_of_each_component_stays(spark):
     assert len(lines) == 4 and lines["class_id"].nunique() == 3 and lines["copies"].sum() == 5
 
 
+def test_line_classes_match_a_comparison_of_all_pairs(spark):
+    """Made-up lines with changed letters, added words, other scripts and very short lines among them."""
+    draw = random.Random(8)
+    lines = [prose(i, draw.choice([1, 2, 4, 12, 40])) for i in range(120)] + ["ab", "abcd", "Grüße 漢字 " * 3, "GRÜSSE 漢字 " * 3]
+    for line in lines[:90]:
+        at = draw.randrange(len(line))
+        lines.append(line[:at] + draw.choice(["x", "", " zz "]) + line[at + 1 :])
+    lines = sorted(set(lines))
+    sets = [{line.lower()[i : i + 5] for i in range(max(1, len(line) - 4))} for line in lines]
+    label = list(range(len(lines)))
+    alike = [(a, b) for a in label for b in label[:a] if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    for _ in lines:
+        for a, b in alike:
+            label[a] = label[b] = min(label[a], label[b])
+    docs = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "doc_id int, text string")
+    found = {r["doc_id"]: r["class_id"] for r in line_dedup.line_classes(docs).collect()}
+    assert len(alike) > 30
+    assert len({(label[i], found[i]) for i in found}) == len(set(label)) == len(set(found.values()))
+
+
+def test_a_changed_letter_in_a_line_of_twelve_words_is_found(spark):
+    line = "the quick brown fox jumps over some lazy dogs near our river"
+    docs = spark.createDataFrame([(1, line), (2, line.replace("lazy", "lady")), (3, "")], "doc_id int, text string")
+    assert [r["n"] for r in line_dedup.line_classes(docs).groupBy("class_id").agg(F.count("*").alias("n")).collect()] == [2]
+
+
+def test_account_numbers_before_capitals_and_texts_with_many_numbers(spark):
+    # Made-up data: account numbers that only satisfy the checksum.
+    numbers = ["GB82 WEST 1234 5698 7654 32", "ES91 2100 0418 4502 0005 1332", "DE89370400440532013000"]
+    text = " ".join(f"{n} BIC" for n in numbers) + " Please"
+    many = " x ".join(f"10.0.0.{i % 300}" for i in range(30_000))
+    docs = spark.createDataFrame([(1, text), (2, many), (3, "17 " * 15)], "doc_id int, text string")
+    rows = {r["doc_id"]: r["personal"] for r in personal_data.find_personal_data(docs).collect()}
+    assert [text[s["start"] : s["end"]] for s in rows[1] if s["kind"] == "iban"] == numbers
+    plain = [m.span() for m in re.finditer(r"[0-9]+(\.[0-9]+){3}", many) if int(m[0].split(".")[-1]) <= 255]
+    assert [(s["start"], s["end"]) for s in rows[2]] == plain and rows[3] == []
+
+
+def test_tokens_whose_header_has_spaces():
+    # A made-up token.
+    import base64
+
+    code = lambda x: base64.urlsafe_b64encode(x).decode().rstrip("=")
+    token = ".".join(map(code, (b'{ "alg": "none" }', b'{"a":"bcdefgh"}', b"signature")))
+    for text in (token, ".".join([code(b'{\n"alg":"none"}'), *token.split(".")[1:]])):
+        assert ("token", 0, len(text)) in secret_scan.find_spans(text)
+
+
 def test_language_uses_all_evidence(spark):
     # Invented words of two made-up languages.
     draw = random.Random(1)
