@@ -13,17 +13,35 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Length of international bank account numbers by country code, from their public registry.
+ACCOUNT_LENGTHS = {
+    "AD": 24, "AE": 23, "AL": 28, "AT": 20, "AZ": 28, "BA": 20, "BE": 16, "BG": 22, "BH": 22, "BR": 29, "BY": 28, "CH": 21, "CR": 22,
+    "CY": 28, "CZ": 24, "DE": 22, "DK": 18, "DO": 28, "EE": 20, "EG": 29, "ES": 24, "FI": 18, "FO": 18, "FR": 27, "GB": 22, "GE": 22,
+    "GI": 23, "GL": 18, "GR": 27, "GT": 28, "HR": 21, "HU": 28, "IE": 22, "IL": 23, "IQ": 23, "IS": 26, "IT": 27, "JO": 30, "KW": 30,
+    "KZ": 20, "LB": 28, "LC": 32, "LI": 21, "LT": 20, "LU": 20, "LV": 21, "LY": 25, "MC": 27, "MD": 24, "ME": 22, "MK": 19, "MR": 27,
+    "MT": 31, "MU": 30, "NL": 18, "NO": 15, "PK": 24, "PL": 28, "PS": 29, "PT": 25, "QA": 29, "RO": 24, "RS": 22, "SA": 24, "SC": 31,
+    "SE": 24, "SI": 19, "SK": 24, "SM": 27, "ST": 25, "SV": 28, "TL": 23, "TN": 24, "TR": 26, "UA": 29, "VA": 22, "VG": 24, "XK": 20,
+}
+
+
+def _account_number() -> str:
+    """Each country's number has its own length, so words in capitals behind it stay out. Other codes may have any length."""
+    by_length = {n: [c for c in ACCOUNT_LENGTHS if ACCOUNT_LENGTHS[c] == n] for n in sorted(set(ACCOUNT_LENGTHS.values()))}
+    known = [rf"(?:{'|'.join(codes)})[0-9]{{2}}(?:\x20?+[A-Z0-9]){{{n - 4}}}+(?![A-Za-z0-9])" for n, codes in by_length.items()]
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(known)}|[A-Z]{{2}}[0-9]{{2}}(?:\x20?+[A-Z0-9]){{11,30}}+(?![A-Za-z0-9]))"
+
+
 # Kinds in the order in which their spans are listed.
 PATTERNS = {
     # [A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     # [0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    # [0-9]([\x20-]?[0-9])+
-    "card": r"[0-9](?:[\x20-]?+[0-9])++",
+    # [0-9]([\x20-]?[0-9])+ with 16 digits or more
+    "card": r"[0-9](?:[\x20-]?+[0-9]){15,}+",
     # \+[0-9][\x20().0-9-]+[0-9]
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?+[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+    "iban": _account_number(),
 }
 
 # Score without context, and words that support or weaken a span when they stand near it.
@@ -36,7 +54,9 @@ SUPPORT = {
     "iban": r"(?i)\b(iban|account|bank|transfer)\b",
 }
 WEAKEN = r"(?i)\b(version|release|example|sample|isbn|order)\b"
-NEARBY = 40  # characters of context on either side
+NEARBY = 40  # characters of context on either side, up to the next match of the same kind
+# Matches located in one go; those of a text with more are located run by run, since arrays are copied as they grow.
+RUN = 256
 
 
 def _digits(value: Column) -> Column:
@@ -66,24 +86,36 @@ def _confirmed(kind: str, value: Column) -> Column:
 
 
 def _located(hits: Column, gaps: Column) -> Column:
-    """Start and value of each match, from the matches and the text between them."""
-    pairs = F.zip_with(gaps, hits, lambda gap, hit: F.struct(F.length(gap).alias("gap"), hit.alias("hit")))
-    kind = "struct<at:int,found:array<struct<start:int,value:string>>>"
-    start = F.struct(F.lit(0).alias("at"), F.array().alias("found")).cast(kind)
+    """Start, value and context of each match, from the matches and the text between them."""
+    before = lambda gap: F.substring(gap, F.greatest(F.length(gap) - NEARBY, F.lit(0)) + 1, F.lit(NEARBY))
+
+    def paired(every: Column) -> Column:
+        first = F.zip_with(every, hits, lambda gap, hit: F.struct(F.length(gap).alias("gap"), before(gap).alias("before"), hit.alias("hit")))
+        return F.zip_with(first, F.slice(every, F.lit(2), F.size(every)), lambda pair, after: F.struct(
+            pair["gap"].alias("gap"), pair["hit"].alias("hit"), F.concat_ws(" ", pair["before"], F.substring(after, 1, NEARBY)).alias("around")))
+
+    pairs = F.transform(F.array(gaps), paired)[0]
+    found = "array<struct<start:int,value:string,around:string>>"
+    state = lambda at, spans, kind: F.struct(at.alias("at"), spans.alias("found")).cast(f"struct<at:int,found:{kind}>")
 
     def step(done: Column, pair: Column) -> Column:
         at = done["at"] + pair["gap"]
-        return F.when(pair["hit"].isNull(), done).otherwise(F.struct(
-            (at + F.length(pair["hit"])).alias("at"),
-            F.array_append(done["found"], F.struct(at.alias("start"), pair["hit"].alias("value"))).alias("found"),
-        ).cast(kind))
+        return F.when(pair["hit"].isNull(), done).otherwise(
+            state(at + F.length(pair["hit"]), F.array_append(done["found"], F.struct(at.alias("start"), pair["hit"].alias("value"), pair["around"].alias("around"))), found))
+
+    def following(done: Column, run: Column) -> Column:
+        moved = F.transform(run["found"], lambda s: F.struct((s["start"] + done["at"]).alias("start"), s["value"].alias("value"), s["around"].alias("around")))
+        return state(done["at"] + run["at"], F.array_append(done["found"], moved), f"array<{found}>")
+
+    def in_runs(every: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(every), F.lit(RUN))
+        return F.transform(starts, lambda i: F.aggregate(F.slice(every, i, F.lit(RUN)), state(F.lit(0), F.array(), found), step))
 
-    return F.aggregate(pairs, start, step, lambda done: done["found"])
+    runs = F.transform(F.array(pairs), in_runs)[0]  # the matches are bound to a name, or each run would search anew
+    return F.flatten(F.aggregate(runs, state(F.lit(0), F.array(), f"array<{found}>"), following, lambda done: done["found"]))
 
 
-def _scored(kind: str, text: Column, start: Column, value: Column) -> Column:
-    before = F.substring(text, F.greatest(start - NEARBY, F.lit(0)) + 1, F.least(start, F.lit(NEARBY)))
-    around = F.concat_ws(" ", before, F.substring(text, start + F.length(value) + 1, F.lit(NEARBY)))
+def _scored(kind: str, around: Column) -> Column:
     score = SCORES[kind] + F.when(around.rlike(SUPPORT[kind]), 0.1).otherwise(0.0) - F.when(around.rlike(WEAKEN), 0.3).otherwise(0.0)
     return F.round(score, 2)
 
@@ -93,7 +125,7 @@ def _spans(kind: str, text: Column) -> Column:
     located = _located(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1))
     spans = F.transform(F.filter(located, lambda s: _confirmed(kind, s["value"])), lambda s: F.struct(
         F.lit(kind).alias("kind"), s["start"].alias("start"), (s["start"] + F.length(s["value"])).alias("end"),
-        s["value"].alias("value"), _scored(kind, text, s["start"], s["value"]).alias("score"),
+        s["value"].alias("value"), _scored(kind, s["around"]).alias("score"),
     ))
     # Most texts hold no match; a search that stops at the first one spares them the rest.
     none = F.array().cast("array<struct<kind:string,start:int,end:int,value:string,score:double>>")
