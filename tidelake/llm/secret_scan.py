@@ -28,7 +28,8 @@ BREAK = re.compile(r"[\x20\t]*+(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*+")
 # Hex or base64 of 40 characters or more, with the lines that may follow. An escape right before is left out.
 HEX_LINES = re.compile(rf"(?:\\[nrt])?([0-9A-Fa-f]{{40,}}+(?:{BREAK.pattern}[0-9A-Fa-f]++)*+)")
 BASE64_LINES = re.compile(rf"(?:\\[nrt])?([A-Za-z0-9+/]{{40,}}+(?:{BREAK.pattern}[A-Za-z0-9+/]++)*+={{0,2}})")
-TOKEN = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]*+")
+# A header in base64 starts with a brace, then a quote or white space.
+TOKEN = re.compile(r"(?<![A-Za-z0-9_-])e[yw][A-Za-z0-9_-]++\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]*+")
 
 _OPENSSH = b"openssh-key-v1\0"
 _SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
