@@ -100,6 +100,27 @@ def test_linking_loses_no_link_of_a_small_bucket(spark):
     assert {r["id"]: r["label"] for r in found.collect()} == label
 
 
+def test_buckets_are_worked_out_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def spread(i):
+        made.add(1)
+        return [i // 2, -1 - i]
+
+    ids = spark.range(40).select("id", F.explode(F.udf(spread, "array<bigint>")("id")).alias("bucket"))
+    found = {(r["bucket"], r["id"], r["leader"]) for r in linking.shared_buckets(ids).select("bucket", "id", "leader").collect()}
+    assert found == {(i // 2, i, i // 2 * 2) for i in range(40)}
+    assert made.value == 40
+
+
+def test_a_very_frequent_line_keeps_its_links(spark):
+    common = "the quick brown fox jumps over the lazy dog near the old mill"
+    docs = spark.createDataFrame([(i, common) for i in range(2, 300)] + [(1, common + "s"), (300, "something else")], "doc_id bigint, text string")
+    found = sorted((r["doc_id"], r["copies"], r["class_id"]) for r in line_dedup.line_classes(docs).collect())
+    assert [r[:2] for r in found] == [(1, 1), (2, 298), (300, 1)]
+    assert found[0][2] == found[1][2] != found[2][2]
+
+
 def test_a_pair_beside_a_dominant_class_is_linked(spark):
     # Made-up texts on one template: 600 near copies, and two others that are alike.
     near = [" ".join(f"a{j}" if j != i % 90 else f"b{i}" for j in range(200)) for i in range(600)]

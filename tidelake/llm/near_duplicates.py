@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelake.llm.linking import linked_classes, shared_buckets
+from tidelake.llm.linking import linked_classes, shared_buckets, single_copies, with_values
 from tidelake.llm.shingles import elements, signatures, similarity
 from tidelake.llm.storage import free_name, small_batches, stored
 from tidelake.llm.words import mix
@@ -61,16 +61,16 @@ def _classes(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
 
     whole = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"), text_id(text).alias("text_id"))
     keyed = stored(whole.select("doc_id", "text_id", bands("text").alias("bands")), "text-bands")
-    members = shared_buckets(keyed.select(F.explode("bands").alias("bucket"), F.col("text_id").alias("id")))
+    counted = keyed.groupBy("text_id").agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("doc_id"))
+    single = single_copies(keyed, counted, "text_id")
+    members = shared_buckets(single.select(F.explode("bands").alias("bucket"), F.col("text_id").alias("id")))
 
     wanted = members.select(F.col("id").alias("text_id")).distinct()
     texts = whole.groupBy("text_id").agg(F.first("text").alias("text")).join(wanted, "text_id", "left_semi")
     texts = stored(texts, "candidate-texts")
 
     def similar(pairs: DataFrame) -> DataFrame:
-        first = texts.select(F.col("text_id").alias("a"), F.col("text").alias("text_a"))
-        second = texts.select(F.col("text_id").alias("b"), F.col("text").alias("text_b"))
-        both = pairs.join(first, "a").join(second, "b")
+        both = with_values(pairs, texts, "text_id", "text")
         return both.where(overlap("text_a", "text_b") >= SIMILARITY).select(*pairs.columns)
 
     @F.arrow_udf("array<bigint>")
