@@ -1,11 +1,16 @@
 """Lines at the edge of the formats: very long fields, stray carriage returns, text after a JSON value."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidelake import lake
 from tidelake.functions.json import parse_variant
 from tidelake.functions.text import parse_integral, split_csv, strip_final_cr
+from tidelake.operators.tagging import tag_csv_lines
+from tidelake.sources.schemas import MARKER
 
 
 def test_quoted_fields_of_any_length(spark):
@@ -37,3 +42,12 @@ def test_large_partitions_are_written_by_several_tasks(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     assert len(list((tmp_path / "out" / "p=a").glob("*.parquet"))) > 1
+
+
+def test_parsing_stays_short_enough_for_the_jvm_to_compile(spark, capsys):
+    fields = ["date date", *(f"name{i} string" for i in range(2)), *(f"count{i} int" for i in range(7))]
+    schema = StructType.fromDDL(", ".join(fields) + f", {MARKER} string")
+    lines = spark.range(3).selectExpr("'f' AS file_name", "id AS line_no", "concat('2020-03-14,a,b', repeat(',1', 7)) AS line")
+    tag_csv_lines(lines, schema).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # bytes; the JVM only interprets longer methods
