@@ -10,6 +10,7 @@ from tidelake import lake
 from tidelake.functions.json import parse_variant
 from tidelake.functions.text import parse_integral, split_csv, strip_final_cr
 from tidelake.operators.tagging import tag_csv_lines
+from tidelake.sources import feeds
 from tidelake.sources.schemas import MARKER
 
 
@@ -51,3 +52,12 @@ def test_parsing_stays_short_enough_for_the_jvm_to_compile(spark, capsys):
     tag_csv_lines(lines, schema).explain("codegen")
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < 8000  # bytes; the JVM only interprets longer methods
+
+
+def test_a_large_feed_is_spread_over_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feeds, "TASK_LINES", 100)
+    rows = spark.range(10_000).selectExpr("'f' AS file_name", "id AS line_no", "'x' AS line", "timestamp_ntz'2020-01-01' AS landed_at")
+    rows.coalesce(1).write.parquet(f"{tmp_path}/{feeds.COUNTIES.feed}.parquet")
+    read = feeds.read_feed(spark, str(tmp_path), feeds.COUNTIES)
+    sizes = [r["count"] for r in read.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 10_000 and max(sizes) <= 200
