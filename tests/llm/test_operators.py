@@ -139,6 +139,20 @@ def test_a_pair_beside_a_dominant_class_is_linked(spark):
     assert {r["id"]: r["label"] for r in found.collect()} == {i: 0 if i < 600 else 600 for i in range(602)}
 
 
+def test_unlike_members_of_a_bucket_take_few_comparisons(spark):
+    sets = spark.range(400).select("id", F.transform(F.sequence(F.lit(0), F.lit(9)), lambda i: F.col("id") * 10 + i).alias("elements")).localCheckpoint()
+    compared = []
+
+    def similar(pairs):
+        compared.append(pairs.count())
+        return pairs.where("false")
+
+    keys = sets.select(F.lit(1).alias("bucket"), "id")
+    found = linking.linked_classes(linking.shared_buckets(keys), similar, lambda ids: sets.join(ids, "id", "left_semi"), 0.8)
+    assert found.where("id = label").count() == 400
+    assert sum(compared) < 6 * 400
+
+
 def test_secrets_need_the_right_structure():
     # All values are made up for the test; the key is a nest of DER lengths around zeros.
     import base64
