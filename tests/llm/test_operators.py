@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -153,6 +154,16 @@ def test_unlike_members_of_a_bucket_take_few_comparisons(spark):
     assert sum(compared) < 6 * 400
 
 
+def test_lines_are_compared_in_bounded_memory():
+    lines = pa.array([" ".join(str(i * 7919 + j * 1013) for j in range(100)) for i in range(3000)])
+    tracemalloc.start()
+    try:
+        assert set(line_dedup.line_similarity(lines, lines)) == {1.0}
+        assert tracemalloc.get_traced_memory()[1] < 60_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_secrets_need_the_right_structure():
     # All values are made up for the test; the key is a nest of DER lengths around zeros.
     import base64

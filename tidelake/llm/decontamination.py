@@ -27,7 +27,7 @@ GRAM = 5
 # Bytes of benchmark text that one pass over the documents looks for.
 BLOCK_BYTES = 8_000_000
 # Meetings extended at once.
-_STEP = 500_000
+_STEP = 100_000
 
 _FOUND = "struct<n_words:bigint,spans:array<bigint>,items:array<string>>"
 

@@ -26,7 +26,7 @@ TRUST = 0.9
 # Pages whose weight the more general level has in a host's or suffix's prior.
 PRIOR_PAGES = 5
 _TABLE = 1 << 15
-_SLICE_BYTES = 2_000_000
+_SLICE_BYTES = 500_000
 
 _LETTER = np.full(256, 32, dtype=np.uint8)
 _LETTER[97:123] = np.arange(97, 123)
