@@ -9,7 +9,7 @@ import brute_reports as br
 import pyarrow.parquet as pq
 import pytest
 
-from tidelake.plans import cities, counties, italy, quality, registry, states
+from tidelake.plans import cities, counties, italy, quality, registry, reports, states
 from tidelake.plans.ingest import stored_schema, tagged_feed
 from tidelake.sources import feeds
 
@@ -198,3 +198,11 @@ def test_national_vs_states(spark, folder):
         if r.national_cases is not None and r.states_cases is not None:
             assert r.cases_difference == r.national_cases - r.states_cases
         assert r.states >= 0
+
+
+@pytest.mark.parametrize("report", [reports.county_reports, reports.county_place_rows])
+def test_reports_of_a_larger_feed_lie_in_more_tasks(spark, data_dir, monkeypatch, report):
+    folder = str(data_dir / "sf0.001")
+    lines = spark.read.parquet(f"{folder}/county_feed.parquet").count()
+    monkeypatch.setattr(feeds, "TASK_LINES", lines // 20)
+    assert report(spark, folder).rdd.getNumPartitions() >= 20
