@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidelake import lake
+from tidelake.operators.merge import upsert_partitions
 from tidelake.plans import ingest, inventory
 from tidelake.sources import feeds
 from tidelake.sources.feeds import COUNTIES, CSV_DATASETS, NATIONAL, STATES, DatasetSpec
@@ -137,3 +138,20 @@ def test_file_rows_come_from_footers(spark, tmp_path):
     rows = [(r.product, r.zone, r.dataset, r.rows) for r in found.collect()]
     assert sorted(rows) == [("shop", "canonical", "nuts and bolts", 333)] * 2 + [("shop", "canonical", "nuts and bolts", 334), ("shop", "error", "nuts_err", 0)]
     assert all((tmp_path / r.file).stat().st_size == r.bytes for r in found.collect())
+
+
+def test_merge_works_out_a_batch_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def month_of(day):
+        read.add(1)
+        return day // 100
+
+    rows = lambda *r: spark.createDataFrame(r, "place int, day int, cases int, landed_at int, file_name string, line_no int").repartition(1)
+    dated = lambda df: df.withColumn("month", F.udf(month_of, "int")("day"))
+    target = str(tmp_path / "merged")
+    upsert_partitions(spark, target, dated(rows((1, 101, 5, 1, "a", 1), (1, 101, 6, 2, "b", 1), (2, 201, 7, 1, "a", 2))), ["place", "day", "month"], "month")
+    before = read.value
+    upsert_partitions(spark, target, dated(rows((1, 101, 8, 3, "c", 1), (3, 102, 9, 3, "c", 2), (1, 101, 4, 0, "c", 3))), ["place", "day", "month"], "month")
+    assert read.value - before == 3
+    assert sorted(spark.read.parquet(target).select("place", "day", "cases").collect()) == [(1, 101, 8), (2, 201, 7), (3, 102, 9)]

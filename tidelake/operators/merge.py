@@ -3,8 +3,8 @@
 A batch of rows replaces stored rows with the same key when its ordering tuple is greater.
 Only the partitions the batch touches are read and rewritten (dynamic partition
 overwrite), so a daily batch costs its own days, not the whole table. The merged
-partitions are checkpointed before the write, which cuts their lineage to the files being
-replaced; a rerun of the same batch reproduces the same rows, so merging is idempotent.
+partitions are stored beside the table before the write, since it replaces the files that
+they come from; a rerun of the same batch reproduces the same rows, so merging is idempotent.
 """
 
 from __future__ import annotations
@@ -32,11 +32,11 @@ def upsert_partitions(
     """
     if partition_col not in keys:
         raise ValueError("the partition column must be part of the key")
-    incoming = latest_per_key(batch, keys, order)
-    if lake.path_exists(spark, target):
-        stored = spark.read.parquet(target).select(*incoming.columns)
-        touched = incoming.select(partition_col).distinct()
-        stored = stored.join(touched, partition_col, "left_semi")
-        incoming = latest_per_key(stored.unionByName(incoming), keys, order)
-    merged = incoming.checkpoint()
-    lake.write_parquet(merged, target, partition_by=[partition_col], dynamic=True)
+    if not lake.path_exists(spark, target):
+        lake.write_parquet(latest_per_key(batch, keys, order), target, partition_by=[partition_col], dynamic=True)
+        return
+    batch = lake.staged(batch, "merge-batch")  # read twice below, worked out once
+    touched = batch.select(partition_col).distinct()
+    stored = spark.read.parquet(target).join(touched, partition_col, "left_semi")
+    merged = latest_per_key(stored.select(*batch.columns).unionByName(batch), keys, order)
+    lake.write_parquet(lake.staged(merged, "merged-partitions"), target, partition_by=[partition_col], dynamic=True)
