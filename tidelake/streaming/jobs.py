@@ -127,7 +127,7 @@ def run_state_totals_stream(
                 F.sum(F.col("deaths").cast("bigint")).alias("deaths"),
                 F.count("*").alias("reports"),
             )
-            lake.write_parquet(fresh.checkpoint(), totals, partition_by=["month"], dynamic=True)
+            lake.write_parquet(fresh, totals, partition_by=["month"], dynamic=True)
         finally:
             rows.unpersist()
 
