@@ -206,3 +206,11 @@ def test_reports_of_a_larger_feed_lie_in_more_tasks(spark, data_dir, monkeypatch
     lines = spark.read.parquet(f"{folder}/county_feed.parquet").count()
     monkeypatch.setattr(feeds, "TASK_LINES", lines // 20)
     assert report(spark, folder).rdd.getNumPartitions() >= 20
+
+
+@pytest.mark.parametrize("report", [reports.county_reports, reports.county_place_rows])
+def test_tasks_that_sort_reports_hold_fewer_lines_than_tasks_that_parse(spark, data_dir, monkeypatch, report):
+    folder = str(data_dir / "sf0.001")
+    lines = spark.read.parquet(f"{folder}/county_feed.parquet").count()
+    monkeypatch.setattr(feeds, "TASK_LINES", lines // 20)
+    assert report(spark, folder).rdd.getNumPartitions() >= 4 * 20
