@@ -47,7 +47,8 @@ def feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int |
 
 
 def _append_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    lake.write_parquet(df.withColumn("batch_id", F.lit(batch_id)), path, partition_by=["batch_id"], dynamic=True)
+    """Write a micro-batch as its own partition, by the tasks that have its rows."""
+    lake.write_parquet(df, f"{path}/batch_id={batch_id}")
 
 
 def _run(writer, checkpoint: str) -> StreamingQuery:
@@ -74,11 +75,9 @@ def run_ingest_stream(
     def each(batch: DataFrame, batch_id: int) -> None:
         tagged = tag_csv_lines(batch, stored.schema)
         _append_batch(tagged, record, batch_id)
-        written = f"{record}/batch_id={batch_id}"
-        if lake.path_exists(spark, written):  # not there for a batch without records
-            valid, corrupt = zone_frames(spark.read.schema(tagged.schema).parquet(written), stored)
-            _append_batch(corrupt, error, batch_id)
-            _append_batch(valid, canonical, batch_id)
+        valid, corrupt = zone_frames(spark.read.schema(tagged.schema).parquet(f"{record}/batch_id={batch_id}"), stored)
+        _append_batch(corrupt, error, batch_id)
+        _append_batch(valid, canonical, batch_id)
 
     _run(feed_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(each), checkpoint)
     return canonical, error, record
