@@ -93,6 +93,11 @@ def test_county_models_cover_every_county(spark, data_dir):
     assert all(r.predicted_new_cases >= 0 for r in forecast)
 
 
+def test_clusters_read_weekly_cases_and_not_the_feed_again(spark, data_dir):
+    files = models.county_curve_clusters(spark, str(data_dir / "sf0.001")).inputFiles()
+    assert files and not [f for f in files if "county_feed" in f]
+
+
 def test_lake_inventory(spark, data_dir):
     folder = str(data_dir / "sf0.001")
     rows = inventory.lake_file_inventory(spark, folder).collect()
