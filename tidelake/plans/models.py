@@ -19,7 +19,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidelake import lake
 from tidelake.operators.series import day_number
 from tidelake.plans.counties import daily_new_cases, weekly_totals
 from tidelake.plans.italy import _region_daily
@@ -51,7 +50,8 @@ def county_curve_clusters(spark: SparkSession, sf_dir: str, k: int = 6, seed: in
     """
     reports = county_reports(spark, sf_dir)
     # Read for the week axis, the curves and the peak weeks, so the feed is parsed for it only once.
-    weekly = lake.staged(weekly_totals(daily_new_cases(reports)).select("fips", "week_start", "new_cases"), "weekly-cases")
+    weekly = weekly_totals(daily_new_cases(reports)).select("fips", "week_start", "new_cases").checkpoint()
+    weekly = weekly.repartition(weekly.rdd.getNumPartitions(), "fips")  # as the reports are; the first centres depend on it
     vecs = curve_vectors(weekly).checkpoint()
     n = vecs.count()
     if n == 0:
